@@ -1,23 +1,64 @@
-"""Runnable jobs: one function per published query, each ``(spark, source_dir)``.
+"""Runnable jobs: one function per published query, each taking ``(spark, source_dir)``.
 
 ``source_dir`` holds the nine raw exports (``<table>.parquet`` or
-``<table>.csv``).  Each job cleans what it needs on the fly and returns a
-lazy DataFrame; nothing is collected.
+``<table>.csv``).  Analytic jobs clean what they need on the fly and return a
+lazy DataFrame; nothing is collected.  Jobs that store tables (the warehouse
+build, the quarantine and the streaming jobs) write under
+:func:`bazaarflow.sources.job_root`, the session's shared checkpoint folder,
+and return a DataFrame over what they stored.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaarflow.plans import cohorts, funnel, revenue, sellers
-from bazaarflow.plans.model import Staged
+from bazaarflow.plans import cohorts, funnel, geo, pipeline, quality, revenue, sellers, stats
+from bazaarflow.plans.model import STAGED_TABLES, Staged
+from bazaarflow.sources.exports import RAW_TABLES, Exports, export_path, read_export_columns
+from bazaarflow.sources.warehouse import job_root, read_table, write_table
+from bazaarflow.streaming import revenue as live_revenue
+from bazaarflow.streaming import staging as live_staging
+
+# Practical threshold of the delivery experiment: one day faster is worth shipping.
+DEFAULT_MIN_EFFECT_DAYS = 1.0
 
 
 def _staged(spark: SparkSession, source_dir: str) -> Staged:
     return Staged.from_exports(spark, source_dir)
 
 
-# Staging ---------------------------------------------------------------------
+# Build -----------------------------------------------------------------------------
+
+
+def validate_raw_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check that every export has the columns staging needs; fail naming every absent one."""
+    present = {t: read_export_columns(spark, source_dir, t) for t in RAW_TABLES if export_path(spark, source_dir, t)}
+    return quality.schema_report(spark, present)
+
+
+def ingest_raw_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the nine exports as raw tables; rows per table."""
+    return pipeline.ingest(spark, source_dir, job_root(spark, "ingest_raw_exports", source_dir))
+
+
+def stage_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the exports, then write the eight staging tables; rows per staging table."""
+    root = job_root(spark, "stage_all_tables", source_dir)
+    pipeline.ingest(spark, source_dir, root)
+    return pipeline.stage_all(spark, root)
+
+
+def register_analytic_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Register the eleven v_ views over the staged exports; their names."""
+    return pipeline.register_views(spark, _staged(spark, source_dir))
+
+
+def rebuild_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw tables, staging tables and views, end to end; rows of all 28 objects."""
+    return pipeline.rebuild(spark, source_dir, job_root(spark, "rebuild_warehouse", source_dir))
+
+
+# Staging ---------------------------------------------------------------------------
 
 
 def stage_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,7 +93,7 @@ def stage_geolocation(spark: SparkSession, source_dir: str) -> DataFrame:
     return _staged(spark, source_dir).geolocation
 
 
-# Views -----------------------------------------------------------------------
+# Revenue ---------------------------------------------------------------------------
 
 
 def order_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -63,10 +104,49 @@ def monthly_revenue_by_category(spark: SparkSession, source_dir: str) -> DataFra
     return revenue.monthly_revenue_by_category(order_revenue(spark, source_dir))
 
 
+def monthly_revenue_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.monthly_revenue_by_region(order_revenue(spark, source_dir))
+
+
 def regional_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue.regional_analysis(_staged(spark, source_dir))
 
 
+def top_category_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.top_category_trend(monthly_revenue_by_category(spark, source_dir))
+
+
+def category_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.category_growth(monthly_revenue_by_category(spark, source_dir))
+
+
+def category_movers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.category_movers(category_growth(spark, source_dir))
+
+
+def regions_by_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.regions_by_volume(regional_analysis(spark, source_dir))
+
+
+def costliest_regions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.costliest_regions(regional_analysis(spark, source_dir))
+
+
+def revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.revenue_trend(monthly_revenue_by_category(spark, source_dir))
+
+
+def category_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.dimension_values(monthly_revenue_by_category(spark, source_dir), "category")
+
+
+def state_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.dimension_values(_staged(spark, source_dir).customers, "customer_state", drop_null=False)
+
+
+# Sellers and delivery --------------------------------------------------------------
+
+
 def seller_order_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     return sellers.seller_order_facts(_staged(spark, source_dir))
 
@@ -75,10 +155,37 @@ def seller_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return sellers.seller_performance(seller_order_facts(spark, source_dir))
 
 
+def quadrant_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sellers.quadrant_counts(seller_performance(spark, source_dir))
+
+
+def quadrant_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sellers.quadrant_profile(seller_performance(spark, source_dir))
+
+
+def seller_revenue_tier(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sellers.seller_revenue_tier(seller_performance(spark, source_dir))
+
+
+def seller_tier_quadrant_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sellers.seller_tier_quadrant_counts(seller_performance(spark, source_dir))
+
+
+def approx_seller_revenue_tier(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sellers.seller_revenue_tier(seller_performance(spark, source_dir), approx=True, with_cutoff=True)
+
+
 def delivery_delay_vs_review(spark: SparkSession, source_dir: str) -> DataFrame:
     return sellers.delivery_delay_vs_review(_staged(spark, source_dir))
 
 
+def delay_vs_review_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sellers.delay_vs_review_by_region(_staged(spark, source_dir))
+
+
+# Funnel ----------------------------------------------------------------------------
+
+
 def _funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _staged(spark, source_dir)
     return funnel.order_funnel_stages(t, revenue.order_revenue(t))
@@ -92,6 +199,53 @@ def funnel_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return funnel.funnel_summary(_funnel(spark, source_dir))
 
 
+def funnel_summary_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnel.funnel_summary_by(_funnel(spark, source_dir), "category")
+
+
+def funnel_summary_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnel.funnel_summary_by(_funnel(spark, source_dir), "customer_state")
+
+
+def funnel_summary_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnel.funnel_summary_by_month(_funnel(spark, source_dir))
+
+
+def funnel_stage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnel.funnel_stage_counts(_funnel(spark, source_dir))
+
+
+def category_funnel_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnel.category_funnel_counts(_funnel(spark, source_dir))
+
+
+def funnel_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnel.funnel_by_category(_funnel(spark, source_dir))
+
+
+def funnel_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnel.funnel_by_state(_funnel(spark, source_dir))
+
+
+def stage_crosstab(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnel.stage_crosstab(_funnel(spark, source_dir))
+
+
+def funnel_bottleneck(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnel.funnel_bottleneck(_funnel(spark, source_dir))
+
+
+def funnel_median_lags(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnel.funnel_median_lags(_funnel(spark, source_dir))
+
+
+def approx_funnel_median_lags(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnel.funnel_median_lags(_funnel(spark, source_dir), approx=True)
+
+
+# Cohorts ---------------------------------------------------------------------------
+
+
 def _first_orders(t: Staged) -> DataFrame:
     return cohorts.customer_first_order(t, revenue.order_revenue(t))
 
@@ -109,4 +263,168 @@ def customer_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cohort_repeat_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cohorts.cohort_repeat_rate(_cohort(_staged(spark, source_dir)))
+    return cohorts.cohort_repeat_rate(customer_cohort(spark, source_dir))
+
+
+def overall_repeat_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cohorts.overall_repeat_rate(customer_cohort(spark, source_dir))
+
+
+def repeat_rate_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cohorts.repeat_rate_by_category(customer_cohort(spark, source_dir))
+
+
+def first_order_value_buckets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cohorts.first_order_value_buckets(customer_cohort(spark, source_dir))
+
+
+def approx_first_order_value_buckets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cohorts.first_order_value_buckets(customer_cohort(spark, source_dir), approx=True)
+
+
+def repeat_rate_by_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    v10 = customer_cohort(spark, source_dir)
+    return cohorts.repeat_rate_by_value(v10, cohorts.first_order_value_buckets(v10))
+
+
+def cohort_retention_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _staged(spark, source_dir)
+    return cohorts.cohort_retention_matrix(t, _first_orders(t))
+
+
+def approx_monthly_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cohorts.monthly_buyers(_staged(spark, source_dir), approx=True)
+
+
+def customer_geolocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return geo.customer_geolocation(_staged(spark, source_dir))
+
+
+# Experiments and regression ----------------------------------------------------------
+
+
+def matched_state_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stats.matched_state_pairs(regional_analysis(spark, source_dir))
+
+
+def _best_pair(t: Staged) -> DataFrame:
+    return stats.best_pair(revenue.regional_analysis(t))
+
+
+def experiment_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sample of the best-matched state pair."""
+    t = _staged(spark, source_dir)
+    return stats.experiment_sample(t, _best_pair(t))
+
+
+def welch_t_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery days, best-matched pair."""
+    t = _staged(spark, source_dir)
+    return stats.welch_t_test(t, _best_pair(t))
+
+
+def mean_difference_ci(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery days, best-matched pair."""
+    t = _staged(spark, source_dir)
+    return stats.mean_difference_ci(t, _best_pair(t))
+
+
+def experiment_decision(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Decision on delivery days for the best-matched pair, lower is better."""
+    t = _staged(spark, source_dir)
+    result = stats.experiment_stats(t, _best_pair(t))
+    return stats.experiment_decision(result, DEFAULT_MIN_EFFECT_DAYS)
+
+
+def state_delivery_experiment(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _staged(spark, source_dir)
+    return stats.state_delivery_experiment(t, revenue.regional_analysis(t), DEFAULT_MIN_EFFECT_DAYS)
+
+
+def repeat_purchase_logit(spark: SparkSession, source_dir: str) -> DataFrame:
+    fit = stats.fit_repeat_logit(customer_cohort(spark, source_dir))
+    return stats.logit_terms(spark, fit)
+
+
+def logit_fit_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    fit = stats.fit_repeat_logit(customer_cohort(spark, source_dir))
+    return stats.logit_fit_stats(spark, fit)
+
+
+def repeat_purchase_logit_with_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    fit = stats.fit_repeat_logit(
+        customer_cohort(spark, source_dir),
+        categorical=("first_order_state", "first_order_category"),
+    )
+    return stats.logit_terms(spark, fit)
+
+
+# Data quality ------------------------------------------------------------------------
+
+
+def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = Exports(spark, source_dir)
+    return quality.cleaning_audit(raw, Staged.from_raw(raw))
+
+
+def bad_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = Exports(spark, source_dir)
+    return quality.bad_value_counts(raw["order_items"], Staged.from_raw(raw).products)
+
+
+def unusable_money_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantine rows, written next to the staging tables and read back."""
+    root = job_root(spark, "unusable_money_lines", source_dir)
+    lines = quality.unusable_money_lines(Exports(spark, source_dir)["order_items"])
+    write_table(lines, root, "quarantine_order_items")
+    return read_table(spark, root, "quarantine_order_items")
+
+
+def view_fanout_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = Exports(spark, source_dir)
+    t = Staged.from_raw(raw)
+    v1 = revenue.order_revenue(t)
+    v10 = cohorts.customer_cohort(t, cohorts.customer_first_order(t, v1))
+    return quality.view_fanout_check(raw["order_reviews"], t, funnel.order_funnel_stages(t, v1), v10)
+
+
+def duplicate_key_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_key_profile(Exports(spark, source_dir))
+
+
+# Streaming ---------------------------------------------------------------------------
+
+
+def stream_stage_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the orders stream over the export until caught up; the maintained table."""
+    root = job_root(spark, "stream_stage_orders", source_dir)
+    query = live_staging.run_stage_orders(
+        spark, export_path(spark, source_dir, "shop_orders"), f"{root}/table", f"{root}/checkpoint"
+    )
+    query.awaitTermination()
+    return live_staging.read_staged_orders(spark, f"{root}/table")
+
+
+def stream_latest_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the reviews stream over the export until caught up; the maintained table."""
+    root = job_root(spark, "stream_latest_reviews", source_dir)
+    query = live_staging.run_latest_reviews(
+        spark, export_path(spark, source_dir, "order_reviews"), f"{root}/table", f"{root}/checkpoint"
+    )
+    query.awaitTermination()
+    return live_staging.read_latest_reviews(spark, f"{root}/table")
+
+
+def live_category_gmv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the order-line stream against the fixed staged tables; the maintained GMV table."""
+    root = job_root(spark, "live_category_gmv", source_dir)
+    t = _staged(spark, source_dir)
+    for name in ("orders", "products", "customers"):
+        write_table(getattr(t, name), f"{root}/fixed", STAGED_TABLES[name])
+    fixed = Staged.from_warehouse(spark, f"{root}/fixed")
+    query = live_revenue.run_live_category_gmv(
+        spark, export_path(spark, source_dir, "order_items"), fixed, f"{root}/state", f"{root}/checkpoint"
+    )
+    query.awaitTermination()
+    return live_revenue.read_live_category_gmv(spark, f"{root}/state")
+

@@ -112,6 +112,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(conf).exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def export_path(spark: SparkSession, source_dir: str, table: str) -> str | None:
     """The Parquet or CSV file (or folder) holding ``table`` under ``source_dir``."""
     base = source_dir.rstrip("/")
