@@ -178,3 +178,119 @@ def monthly_buyers(t: Staged, approx: bool = True, rsd: float = 0.01) -> DataFra
     return rows.groupBy("purchase_month").agg(
         F.count(F.lit(1)).alias("orders"), buyers.alias("_buyers")
     ).select("purchase_month", "orders", F.least(F.col("_buyers"), F.col("orders")).cast("long").alias("buyers"))
+
+
+# Reference SQL (DuckDB) over the raw exports ----------------------------------
+
+
+def _cohort_ctes() -> str:
+    from bazaarflow.plans.sqltext import rround
+
+    return f""",
+person_orders AS (
+  SELECT o.order_id, o.order_purchase_timestamp, c.customer_unique_id, c.customer_state
+  FROM stg_orders o JOIN stg_customers c ON c.customer_id = o.customer_id
+  WHERE o.order_status IS NOT NULL AND o.order_status NOT IN ('canceled', 'unavailable')
+),
+first_orders AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_unique_id
+      ORDER BY order_purchase_timestamp ASC NULLS FIRST, order_id ASC) AS _k FROM person_orders)
+  WHERE _k = 1
+),
+order_values AS (
+  SELECT order_id, CAST(sum(price) AS DECIMAL(28,2)) AS first_order_value FROM stg_order_items GROUP BY order_id
+),
+v_customer_first_order AS (
+  SELECT f.customer_unique_id, f.order_id AS first_order_id,
+    strftime(f.order_purchase_timestamp, '%Y-%m') AS cohort_month, f.customer_state AS first_order_state,
+    v.first_order_value, d.category AS first_order_category
+  FROM first_orders f LEFT JOIN order_values v ON v.order_id = f.order_id
+  LEFT JOIN dearest_line d ON d.order_id = f.order_id
+),
+v_customer_cohort AS (
+  SELECT f.customer_unique_id, f.cohort_month, f.first_order_state, f.first_order_value, f.first_order_category,
+    n.n_orders, CAST(CASE WHEN n.n_orders > 1 THEN 1 ELSE 0 END AS INTEGER) AS is_repeat_purchaser
+  FROM v_customer_first_order f
+  JOIN (SELECT customer_unique_id, count(DISTINCT order_id) AS n_orders FROM person_orders GROUP BY 1) n
+    ON n.customer_unique_id = f.customer_unique_id
+),
+v_cohort_repeat_rate AS (
+  SELECT cohort_month, count(*) AS cohort_size, CAST(sum(is_repeat_purchaser) AS BIGINT) AS repeat_purchasers,
+    {rround('sum(is_repeat_purchaser)', 'count(*)', 2, 100)} AS repeat_rate_pct
+  FROM v_customer_cohort GROUP BY cohort_month
+),
+value_edges AS (
+  SELECT list_sort(list_distinct(quantile_cont(CAST(first_order_value AS DOUBLE), [0, 0.2, 0.4, 0.6, 0.8, 1])))
+    AS edges FROM v_customer_cohort WHERE first_order_value IS NOT NULL
+),
+value_buckets AS (
+  SELECT customer_unique_id, first_order_value, CAST(b AS INTEGER) AS value_bucket,
+    edges[b] AS bucket_low, CASE WHEN len(edges) = 1 THEN edges[1] ELSE edges[b + 1] END AS bucket_high
+  FROM (SELECT c.customer_unique_id, c.first_order_value, e.edges,
+      greatest(1, len(list_filter(e.edges, lambda x: x < CAST(c.first_order_value AS DOUBLE)))) AS b
+    FROM v_customer_cohort c CROSS JOIN value_edges e WHERE c.first_order_value IS NOT NULL)
+)
+"""
+
+
+COHORT_CTES = _cohort_ctes()
+
+
+def with_cohort_sql(body: str) -> str:
+    """Reference SQL: staged tables, revenue and funnel rows, cohort views, then ``body``."""
+    from bazaarflow.plans.funnel import FUNNEL_CTES
+    from bazaarflow.plans.revenue import REVENUE_CTES
+    from bazaarflow.plans.staging import STAGING_SQL
+
+    return STAGING_SQL + REVENUE_CTES + FUNNEL_CTES + COHORT_CTES + body
+
+
+def _overall_sql() -> str:
+    from bazaarflow.plans.sqltext import rround
+
+    return with_cohort_sql(
+        f"""SELECT count(*) AS people, CAST(coalesce(sum(is_repeat_purchaser), 0) AS BIGINT) AS repeat_purchasers,
+  {rround('coalesce(sum(is_repeat_purchaser), 0)', 'count(*)', 2, 100)} AS repeat_rate_pct
+FROM v_customer_cohort"""
+    )
+
+
+def _retention_sql() -> str:
+    from bazaarflow.plans.sqltext import rround
+
+    return with_cohort_sql(
+        f"""SELECT a.cohort_month, CAST(a.month_offset AS INTEGER) AS month_offset, s.cohort_size,
+  a.active_people, {rround('a.active_people', 's.cohort_size', 2, 100)} AS retention_pct
+FROM (SELECT cohort_month, month_offset, count(DISTINCT customer_unique_id) AS active_people FROM (
+    SELECT f.cohort_month, p.customer_unique_id,
+      (year(p.order_purchase_timestamp) * 12 + month(p.order_purchase_timestamp))
+      - (CAST(substr(f.cohort_month, 1, 4) AS INTEGER) * 12 + CAST(substr(f.cohort_month, 6, 2) AS INTEGER))
+        AS month_offset
+    FROM person_orders p JOIN v_customer_first_order f ON f.customer_unique_id = p.customer_unique_id
+    WHERE f.cohort_month IS NOT NULL AND p.order_purchase_timestamp IS NOT NULL)
+  GROUP BY cohort_month, month_offset) a
+JOIN (SELECT cohort_month, count(*) AS cohort_size FROM v_customer_first_order
+  WHERE cohort_month IS NOT NULL GROUP BY cohort_month) s ON s.cohort_month = a.cohort_month
+ORDER BY a.cohort_month, month_offset"""
+    )
+
+
+CUSTOMER_FIRST_ORDER_SQL = with_cohort_sql("SELECT * FROM v_customer_first_order")
+CUSTOMER_COHORT_SQL = with_cohort_sql("SELECT * FROM v_customer_cohort")
+COHORT_REPEAT_RATE_SQL = with_cohort_sql("SELECT * FROM v_cohort_repeat_rate ORDER BY cohort_month NULLS FIRST")
+OVERALL_REPEAT_RATE_SQL = _overall_sql()
+REPEAT_RATE_BY_CATEGORY_SQL = with_cohort_sql(
+    """SELECT * FROM (SELECT first_order_category, count(*) AS people,
+    avg(CAST(is_repeat_purchaser AS DOUBLE)) AS repeat_rate
+  FROM v_customer_cohort WHERE first_order_category IS NOT NULL GROUP BY first_order_category
+  ORDER BY people DESC, first_order_category ASC LIMIT 15)
+ORDER BY repeat_rate DESC, first_order_category ASC"""
+)
+FIRST_ORDER_VALUE_BUCKETS_SQL = with_cohort_sql("SELECT * FROM value_buckets")
+REPEAT_RATE_BY_VALUE_SQL = with_cohort_sql(
+    """SELECT b.value_bucket, b.bucket_low, b.bucket_high, count(*) AS people,
+  avg(CAST(c.is_repeat_purchaser AS DOUBLE)) AS repeat_rate
+FROM value_buckets b JOIN v_customer_cohort c ON c.customer_unique_id = b.customer_unique_id
+GROUP BY b.value_bucket, b.bucket_low, b.bucket_high ORDER BY b.value_bucket"""
+)
+COHORT_RETENTION_MATRIX_SQL = _retention_sql()

@@ -246,3 +246,136 @@ def funnel_median_lags(v7: DataFrame, approx: bool = False, accuracy: int = 10_0
         return F.median(F.col(c))
 
     return v7.agg(*[med(c).cast("double").alias(f"median_{c}") for c in LAGS])
+
+
+# Reference SQL (DuckDB) over the raw exports ----------------------------------
+
+
+def _funnel_ctes() -> str:
+    from bazaarflow.plans.sqltext import micros
+
+    lags = {
+        "approved": ("o.order_purchase_timestamp", "o.order_approved_at"),
+        "shipped": ("o.order_approved_at", "o.order_delivered_carrier_date"),
+        "delivered": ("o.order_delivered_carrier_date", "o.order_delivered_customer_date"),
+        "reviewed": ("o.order_delivered_customer_date", "r.review_creation_date"),
+    }
+    days = ",\n    ".join(f"{micros(a, b)} / 86400000000.0 AS days_to_{s}" for s, (a, b) in lags.items())
+    exact = ",\n    ".join(f"{micros(a, b)} AS us_{s}" for s, (a, b) in lags.items())
+    return f""",
+dearest_line AS (
+  SELECT order_id, category FROM (
+    SELECT order_id, category,
+      row_number() OVER (PARTITION BY order_id ORDER BY price DESC, category ASC) AS _k
+    FROM v_order_revenue) WHERE _k = 1
+),
+funnel_rows AS (
+  SELECT o.order_id, c.customer_state, d.category, o.order_purchase_timestamp,
+    CAST(1 AS INTEGER) AS placed,
+    CAST(o.order_approved_at IS NOT NULL AS INTEGER) AS approved,
+    CAST(o.order_delivered_carrier_date IS NOT NULL AS INTEGER) AS shipped,
+    CAST(o.order_delivered_customer_date IS NOT NULL AS INTEGER) AS delivered,
+    CAST(r.review_id IS NOT NULL AS INTEGER) AS reviewed,
+    {days},
+    {exact}
+  FROM stg_orders o JOIN stg_customers c ON c.customer_id = o.customer_id
+  LEFT JOIN dearest_line d ON d.order_id = o.order_id
+  LEFT JOIN stg_order_reviews r ON r.order_id = o.order_id
+)
+"""
+
+
+def _summary_sql() -> str:
+    from bazaarflow.plans.sqltext import rround
+
+    counts = ",\n  ".join(f"CAST(sum({s}) AS BIGINT) AS n_{s}" for s in STAGES)
+    rates = [
+        ("sum(approved)", "sum(placed)", "pct_approved"),
+        ("sum(shipped)", "sum(approved)", "pct_shipped_of_approved"),
+        ("sum(delivered)", "sum(shipped)", "pct_delivered_of_shipped"),
+        ("sum(delivered * reviewed)", "sum(delivered)", "pct_reviewed_of_delivered"),
+        ("sum(reviewed)", "sum(placed)", "pct_reviewed_of_placed"),
+    ]
+    pct = ",\n  ".join(f"{rround(n, d, 2, 100)} AS {a}" for n, d, a in rates)
+    avg = ",\n  ".join(
+        f"{rround(f'sum(us_{s})', f'count(us_{s}) * 86400000000', 2)} AS avg_days_to_{s}" for s in STAGES[1:]
+    )
+    return f"{counts},\n  {pct},\n  {avg}"
+
+
+FUNNEL_CTES = _funnel_ctes()
+FUNNEL_SUMMARY_COLUMNS_SQL = _summary_sql()
+
+
+def with_funnel_sql(body: str) -> str:
+    """Reference SQL: staged tables, revenue views and the funnel rows, then ``body``."""
+    from bazaarflow.plans.revenue import REVENUE_CTES
+    from bazaarflow.plans.staging import STAGING_SQL
+
+    return STAGING_SQL + REVENUE_CTES + FUNNEL_CTES + body
+
+
+def _stage_counts_sql(where: str = "") -> str:
+    rows = " UNION ALL ".join(
+        f"SELECT {i + 1} AS stage_order, '{label}' AS stage, {s} AS orders FROM t"
+        for i, (s, label) in enumerate(zip(STAGES, STAGE_LABELS))
+    )
+    totals = ", ".join(f"CAST(coalesce(sum({s}), 0) AS BIGINT) AS {s}" for s in STAGES)
+    return with_funnel_sql(
+        f"SELECT CAST(stage_order AS INTEGER) AS stage_order, stage, orders FROM "
+        f"(WITH t AS (SELECT {totals} FROM funnel_rows {where}) {rows})"
+    )
+
+
+ORDER_FUNNEL_STAGES_SQL = with_funnel_sql(f"SELECT {', '.join(FUNNEL_COLUMNS)} FROM funnel_rows")
+FUNNEL_SUMMARY_SQL = with_funnel_sql(f"SELECT {FUNNEL_SUMMARY_COLUMNS_SQL} FROM funnel_rows")
+FUNNEL_SUMMARY_BY_CATEGORY_SQL = with_funnel_sql(
+    f"SELECT category, {FUNNEL_SUMMARY_COLUMNS_SQL} FROM funnel_rows GROUP BY category"
+)
+FUNNEL_SUMMARY_BY_STATE_SQL = with_funnel_sql(
+    f"SELECT customer_state, {FUNNEL_SUMMARY_COLUMNS_SQL} FROM funnel_rows GROUP BY customer_state"
+)
+FUNNEL_SUMMARY_BY_MONTH_SQL = with_funnel_sql(
+    f"SELECT strftime(order_purchase_timestamp, '%Y-%m') AS purchase_month, {FUNNEL_SUMMARY_COLUMNS_SQL} "
+    "FROM funnel_rows GROUP BY purchase_month"
+)
+FUNNEL_STAGE_COUNTS_SQL = _stage_counts_sql()
+CATEGORY_FUNNEL_COUNTS_SQL = with_funnel_sql(
+    "SELECT category, CAST(stage_order AS INTEGER) AS stage_order, stage, CAST(orders AS BIGINT) AS orders FROM ("
+    + " UNION ALL ".join(
+        f"SELECT category, {i + 1} AS stage_order, '{label}' AS stage, sum({s}) AS orders "
+        "FROM funnel_rows WHERE category IS NOT NULL GROUP BY category"
+        for i, (s, label) in enumerate(zip(STAGES, STAGE_LABELS))
+    )
+    + ")"
+)
+FUNNEL_BY_CATEGORY_SQL = with_funnel_sql(
+    """SELECT category, count(*) AS n, avg(CAST(delivered AS DOUBLE)) AS pct_delivered,
+  avg(CAST(reviewed AS DOUBLE)) AS pct_reviewed
+FROM funnel_rows WHERE category IS NOT NULL GROUP BY category HAVING count(*) >= 100
+ORDER BY pct_delivered ASC, category ASC LIMIT 10"""
+)
+FUNNEL_BY_STATE_SQL = with_funnel_sql(
+    """SELECT customer_state, count(*) AS n, avg(CAST(delivered AS DOUBLE)) AS pct_delivered
+FROM funnel_rows WHERE customer_state IS NOT NULL GROUP BY customer_state HAVING count(*) >= 100
+ORDER BY pct_delivered ASC, customer_state ASC LIMIT 10"""
+)
+STAGE_CROSSTAB_SQL = with_funnel_sql(
+    """SELECT delivered AS flag_a, reviewed AS flag_b, count(*) AS orders
+FROM funnel_rows GROUP BY delivered, reviewed ORDER BY flag_a, flag_b"""
+)
+FUNNEL_BOTTLENECK_SQL = with_funnel_sql(
+    "SELECT from_stage, to_stage, from_orders, to_orders, from_orders - to_orders AS count_drop FROM ("
+    "WITH t AS (SELECT "
+    + ", ".join(f"CAST(coalesce(sum({s}), 0) AS BIGINT) AS {s}" for s in STAGES)
+    + " FROM funnel_rows) "
+    + " UNION ALL ".join(
+        f"SELECT {i} AS pos, '{STAGE_LABELS[i]}' AS from_stage, '{STAGE_LABELS[i + 1]}' AS to_stage, "
+        f"{STAGES[i]} AS from_orders, {STAGES[i + 1]} AS to_orders FROM t"
+        for i in range(4)
+    )
+    + ") ORDER BY count_drop DESC, pos ASC LIMIT 1"
+)
+FUNNEL_MEDIAN_LAGS_SQL = with_funnel_sql(
+    "SELECT " + ", ".join(f"median({c}) AS median_{c}" for c in LAGS) + " FROM funnel_rows"
+)

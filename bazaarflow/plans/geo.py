@@ -30,3 +30,15 @@ def customer_geolocation(t: Staged) -> DataFrame:
         "geolocation_lat",
         "geolocation_lng",
     )
+
+
+def _geolocation_sql() -> str:
+    from bazaarflow.plans.staging import STAGING_SQL
+
+    return STAGING_SQL + """SELECT c.customer_id, c.customer_zip_code_prefix, c.customer_city, c.customer_state,
+  g.geolocation_lat, g.geolocation_lng
+FROM stg_customers c LEFT JOIN stg_geolocation g ON g.geolocation_zip_code_prefix = c.customer_zip_code_prefix"""
+
+
+# Reference SQL (DuckDB) over the raw exports.
+CUSTOMER_GEOLOCATION_SQL = _geolocation_sql()

@@ -157,3 +157,43 @@ __all__ = [
     "register_views",
     "stage_all",
 ]
+
+
+# Reference SQL (DuckDB) over the raw exports ----------------------------------
+
+
+def _all_views_sql(body: str) -> str:
+    from bazaarflow.plans.cohorts import COHORT_CTES
+    from bazaarflow.plans.funnel import FUNNEL_CTES, FUNNEL_SUMMARY_COLUMNS_SQL
+    from bazaarflow.plans.revenue import REVENUE_CTES
+    from bazaarflow.plans.sellers import SELLER_CTES
+    from bazaarflow.plans.staging import STAGING_SQL
+
+    summary = f""",
+v_order_funnel_stages AS (SELECT * FROM funnel_rows),
+v_funnel_summary AS (SELECT {FUNNEL_SUMMARY_COLUMNS_SQL} FROM funnel_rows)
+"""
+    return STAGING_SQL + REVENUE_CTES + SELLER_CTES + FUNNEL_CTES + COHORT_CTES + summary + body
+
+
+def _count_rows(objects: list[tuple[str, str, str]]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS object, '{kind}' AS kind, (SELECT count(*) FROM {source}) AS row_count"
+        for name, kind, source in objects
+    )
+
+
+_RAW_OBJECTS = [(t, "raw", t) for t in RAW_TABLES]
+_STAGED_OBJECTS = [(name, "staging", name) for name in STAGED_TABLES.values()]
+_VIEW_OBJECTS = [(VIEW_PREFIX + n, "view", VIEW_PREFIX + n) for n in VIEW_NAMES]
+
+INGEST_RAW_EXPORTS_SQL = (
+    f"SELECT object AS table_name, row_count FROM ({_count_rows(_RAW_OBJECTS)})"
+)
+STAGE_ALL_TABLES_SQL = _all_views_sql(
+    f"SELECT object AS table_name, row_count FROM ({_count_rows(_STAGED_OBJECTS)})"
+)
+REBUILD_WAREHOUSE_SQL = _all_views_sql(_count_rows(_RAW_OBJECTS + _STAGED_OBJECTS + _VIEW_OBJECTS))
+REGISTER_ANALYTIC_VIEWS_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"('{VIEW_PREFIX}{n}')" for n in sorted(VIEW_NAMES)
+) + ") AS v(view_name) ORDER BY view_name"

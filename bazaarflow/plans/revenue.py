@@ -384,3 +384,6 @@ FROM (SELECT *, lag(gmv) OVER (PARTITION BY customer_state, category ORDER BY or
   FROM (SELECT customer_state, order_month, category, CAST(sum(price) AS DECIMAL(28,2)) AS gmv,
     count(DISTINCT order_id) AS orders FROM v_order_revenue GROUP BY customer_state, order_month, category))"""
 )
+STATE_VALUES_SQL = with_revenue_sql(
+    "SELECT DISTINCT customer_state FROM stg_customers ORDER BY customer_state NULLS FIRST"
+)

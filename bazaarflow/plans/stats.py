@@ -520,3 +520,58 @@ def logit_fit_stats(spark: SparkSession, fit: LogitFit) -> DataFrame:
         chi2_upper_tail(lr, F.col("df_model").cast("double")).alias("llr_p_value"),
         "converged",
     )
+
+
+# Reference SQL (DuckDB) over the raw exports ----------------------------------
+
+
+def _pairs_sql() -> str:
+    """Every unordered pair of eligible states, ranked by brute force."""
+    from bazaarflow.plans.revenue import with_revenue_sql
+
+    return with_revenue_sql(
+        """,
+eligible AS (SELECT customer_state AS state, orders, freight_ratio FROM v_regional_analysis
+  WHERE customer_state IS NOT NULL AND orders >= 200),
+all_pairs AS (
+  SELECT a.state AS state_a, b.state AS state_b,
+    CAST(abs(a.orders - b.orders) AS DOUBLE) / greatest(a.orders, b.orders) AS vol_diff_pct,
+    abs(a.freight_ratio - b.freight_ratio) AS mix_diff
+  FROM eligible a JOIN eligible b ON a.orders > b.orders OR (a.orders = b.orders AND a.state < b.state)
+),
+ranked_pairs AS (
+  SELECT * FROM all_pairs ORDER BY vol_diff_pct ASC, mix_diff ASC NULLS LAST, state_a ASC, state_b ASC LIMIT 10
+),
+best AS (SELECT state_a AS control, state_b AS treatment FROM ranked_pairs
+  ORDER BY vol_diff_pct ASC, mix_diff ASC NULLS LAST, state_a ASC, state_b ASC LIMIT 1),
+sample AS (
+  SELECT o.order_id, c.customer_state,
+    date_diff('microsecond', o.order_purchase_timestamp, o.order_delivered_customer_date) / 86400000000.0
+      AS delivery_days,
+    r.review_score
+  FROM stg_orders o JOIN stg_customers c ON c.customer_id = o.customer_id
+  LEFT JOIN stg_order_reviews r ON r.order_id = o.order_id
+  WHERE o.order_status = 'delivered' AND c.customer_state IN (SELECT control FROM best UNION ALL SELECT treatment FROM best)
+)
+"""
+    )
+
+
+PAIRS_SQL = _pairs_sql()
+
+MATCHED_STATE_PAIRS_SQL = PAIRS_SQL + "SELECT * FROM ranked_pairs"
+EXPERIMENT_SAMPLE_SQL = PAIRS_SQL + "SELECT * FROM sample"
+MEAN_DIFFERENCE_CI_SQL = PAIRS_SQL + """SELECT 'delivery_days' AS metric, control, treatment,
+  control_mean, treatment_mean, treatment_mean - control_mean AS effect_size, se,
+  treatment_mean - control_mean - 1.96 * se AS ci_low, treatment_mean - control_mean + 1.96 * se AS ci_high
+FROM (SELECT b.control, b.treatment,
+    avg(CASE WHEN s.customer_state = b.control THEN s.delivery_days END) AS control_mean,
+    avg(CASE WHEN s.customer_state = b.treatment THEN s.delivery_days END) AS treatment_mean,
+    CASE WHEN count(CASE WHEN s.customer_state = b.control THEN s.delivery_days END) >= 2
+      AND count(CASE WHEN s.customer_state = b.treatment THEN s.delivery_days END) >= 2
+    THEN sqrt(var_samp(CASE WHEN s.customer_state = b.control THEN s.delivery_days END)
+        / count(CASE WHEN s.customer_state = b.control THEN s.delivery_days END)
+      + var_samp(CASE WHEN s.customer_state = b.treatment THEN s.delivery_days END)
+        / count(CASE WHEN s.customer_state = b.treatment THEN s.delivery_days END)) END AS se
+  FROM best b LEFT JOIN sample s ON s.delivery_days IS NOT NULL
+  GROUP BY b.control, b.treatment)"""

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bazaarflow.functions import month_label, parse_money, parse_timestamp
 from bazaarflow.plans.model import Staged
-from bazaarflow.plans.revenue import is_valid_status
+from bazaarflow.plans.revenue import is_valid_status, with_revenue_sql
 from bazaarflow.sources.exports import RAW_SCHEMAS
 from bazaarflow.streaming.changelog import read_changes, read_latest, write_batch
 from bazaarflow.streaming.staging import read_stream
@@ -119,3 +119,9 @@ def run_live_category_gmv(
 def read_live_category_gmv(spark: SparkSession, root: str) -> DataFrame:
     """The maintained GMV table: one row per (month, category), its latest upsert."""
     return read_latest(spark, f"{root}/gmv", list(GMV_KEYS), GMV_SCHEMA)
+
+
+# Reference SQL (DuckDB): once caught up, the maintained table equals the batch monthly GMV.
+LIVE_CATEGORY_GMV_SQL = with_revenue_sql(
+    "SELECT order_month, category, gmv, orders FROM v_monthly_revenue_by_category"
+)

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
 
 from bazaarflow.functions import parse_timestamp
-from bazaarflow.plans.staging import ORDER_TIMESTAMPS
+from bazaarflow.plans.staging import ORDER_TIMESTAMPS, STAGE_ORDER_REVIEWS_SQL, STAGE_ORDERS_SQL
 from bazaarflow.sources.exports import RAW_SCHEMAS, is_directory
 from bazaarflow.streaming.changelog import read_latest, write_batch
 
@@ -190,3 +190,8 @@ def run_latest_reviews(
 def read_latest_reviews(spark: SparkSession, table_path: str) -> DataFrame:
     """The maintained reviews table: one row per order, the latest upsert."""
     return read_latest(spark, table_path, ["order_id"], STAGED_REVIEW_SCHEMA)
+
+
+# Reference SQL (DuckDB): once caught up, the maintained tables equal batch staging.
+STREAM_STAGE_ORDERS_SQL = STAGE_ORDERS_SQL
+STREAM_LATEST_REVIEWS_SQL = STAGE_ORDER_REVIEWS_SQL
