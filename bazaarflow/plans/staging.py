@@ -106,7 +106,8 @@ def stage_products(raw: DataFrame, translation: DataFrame) -> DataFrame:
     The translation is looked up by exact equality with its stored (untrimmed)
     key; a key listed twice uses its first row.  A NULL category becomes
     'unknown' in both columns; an untranslated one keeps its name and gets
-    English 'unknown'.  The dictionary has a fixed size, so it is broadcast.
+    English 'unknown'.  The dictionary is small, so Spark's size check
+    normally broadcasts it.
     """
     df = with_row_order(raw)
     measures = [
