@@ -2,23 +2,17 @@
 
 Both jobs give, once their stream is fully read, exactly the batch staging
 tables, whatever the batch boundaries and however often they are restarted:
-progress and operator state live in the checkpoint folder, and sinks are
-exactly-once (a Parquet file sink with its commit log, or change-log folders
-replaced per batch id).
+progress and operator state live in the checkpoint folder, and each sink
+writes change-log folders replaced per batch id, so a replayed batch never
+duplicates rows.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from bazaarflow.functions import parse_timestamp
 from bazaarflow.plans.staging import ORDER_TIMESTAMPS, STAGE_ORDER_REVIEWS_SQL, STAGE_ORDERS_SQL
@@ -48,7 +42,7 @@ STAGED_REVIEW_SCHEMA = T.StructType(
 
 
 def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a raw export folder (or single file) with its declared schema and each row's file position.
+    """Stream a raw export folder (or single file) with its declared schema and each row's stream position.
 
     Files are taken in arrival order; ``max_files_per_trigger`` bounds a
     micro-batch.  A single file is streamed as its folder filtered to that
@@ -63,6 +57,7 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigge
         path = folder
     return reader.parquet(path).select(
         "*",
+        F.col("_metadata.file_modification_time").alias("_source_time"),
         F.col("_metadata.file_path").alias("_source_file"),
         F.col("_metadata.row_index").alias("_source_row"),
     )
@@ -70,51 +65,30 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigge
 
 # Orders: first row seen per order id -------------------------------------------------
 
-_RAW_ORDER_COLUMNS = RAW_SCHEMAS["shop_orders"].fieldNames()
-_SEEN_SCHEMA = "seen boolean"
-
-
-def _first_seen(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest row of an order id the first time the id is seen.
-
-    The state is one flag per id; within a micro-batch, the earliest row is
-    the one with the smallest (file, row) position.
-    """
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        top = pdf.sort_values(["_source_file", "_source_row"], kind="stable").head(1)
-        if best is None or (top["_source_file"].iloc[0], top["_source_row"].iloc[0]) < (
-            best["_source_file"].iloc[0],
-            best["_source_row"].iloc[0],
-        ):
-            best = top
-    if best is None:
-        return
-    state.update((True,))
-    yield best[_RAW_ORDER_COLUMNS]
-
 
 def stage_orders_stream(raw_stream: DataFrame) -> DataFrame:
-    """The stream of newly staged orders: one row per order id, ever, cleaned as in batch staging.
-
-    The per-key function is shipped to executors by value, so they need only
-    pandas, not this package.
+    """Per order id, the first row in stream order, cleaned as in batch staging.
+
+    A file stream takes files in modification-time order, so a row's stream
+    position is (file modification time, file path, row index).  A streaming
+    aggregate keeps, per order id, the parsed row with the smallest position
+    (``min_by``) in the JVM state store: a later row with a known id never
+    wins, and a row that arrives earlier in the same micro-batch does.  State
+    is one compact typed row per id; rows are parsed before the shuffle.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    schema = ", ".join(f"{c} string" for c in _RAW_ORDER_COLUMNS)
-    first = raw_stream.groupBy("order_id").applyInPandasWithState(
-        _first_seen, schema, _SEEN_SCHEMA, "append", "NoTimeout"
-    )
-    return first.select(
+    parsed = raw_stream.select(
         "order_id",
         "customer_id",
         "order_status",
         *[parse_timestamp(c).alias(c) for c in ORDER_TIMESTAMPS],
+        F.struct(
+            F.col("_source_time").alias("file_time"),
+            F.col("_source_file").alias("file"),
+            F.col("_source_row").alias("row"),
+        ).alias("_position"),
     )
+    row = F.struct(*[F.col(c) for c in STAGED_ORDER_SCHEMA.fieldNames()])
+    return parsed.groupBy("order_id").agg(F.min_by(row, "_position").alias("_first")).select("_first.*")
 
 
 def run_stage_orders(
@@ -124,21 +98,20 @@ def run_stage_orders(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the orders stream into a Parquet table (append, exactly once); process what is there."""
+    """Start the orders stream into a change-log table (exactly once); process what is there."""
     stream = stage_orders_stream(read_stream(spark, source, "shop_orders", max_files_per_trigger))
     return (
-        stream.writeStream.format("parquet")
-        .option("path", table_path)
+        stream.writeStream.outputMode("update")
+        .foreachBatch(lambda df, batch_id: write_batch(df, table_path, batch_id))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
 
 
 def read_staged_orders(spark: SparkSession, table_path: str) -> DataFrame:
-    """The maintained orders table (files committed by the stream only)."""
-    return spark.read.schema(STAGED_ORDER_SCHEMA).parquet(table_path)
+    """The maintained orders table: one row per order id, the latest upsert."""
+    return read_latest(spark, table_path, ["order_id"], STAGED_ORDER_SCHEMA)
 
 
 # Reviews: latest answered review per order ------------------------------------------

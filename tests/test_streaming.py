@@ -48,6 +48,40 @@ def test_orders_stream_equals_batch_staging_across_restarts(spark, scratch_dir):
     assert oracle.normalise(got.collect()) == oracle.normalise(want.collect())
 
 
+def test_orders_stream_keeps_first_row_in_arrival_order(spark, scratch_dir):
+    import pyarrow as pa
+
+    from bazaarflow.sources.exports import RAW_SCHEMAS
+
+    names = RAW_SCHEMAS["shop_orders"].fieldNames()
+
+    def rows(*records):
+        schema = pa.schema([(c, pa.string()) for c in names])
+        return pa.table({c: [r.get(c) for r in records] for c in names}, schema=schema)
+
+    first = rows(
+        {"order_id": "o1", "customer_id": "c1", "order_status": "created"},
+        {"order_id": "o1", "customer_id": "c1", "order_status": "shipped"},
+        {"order_id": "o2", "customer_id": "c2", "order_status": "delivered",
+         "order_purchase_timestamp": "not a time"},
+    )
+    later = rows(
+        {"order_id": "o1", "customer_id": "c9", "order_status": "canceled"},
+        {"order_id": "o3", "customer_id": "c3", "order_status": "invoiced",
+         "order_purchase_timestamp": "2018-01-02 03:04:05"},
+    )
+    incoming = os.path.join(scratch_dir, "incoming")
+    table, checkpoint = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "checkpoint")
+    # the later file's name sorts first, but it arrives second
+    land([later, first], incoming, 0, order=[1, 0])
+    live_staging.run_stage_orders(spark, incoming, table, checkpoint, max_files_per_trigger=1).awaitTermination()
+    got = {r["order_id"]: r for r in live_staging.read_staged_orders(spark, table).collect()}
+    assert sorted(got) == ["o1", "o2", "o3"]
+    assert (got["o1"]["customer_id"], got["o1"]["order_status"]) == ("c1", "created")
+    assert got["o2"]["order_purchase_timestamp"] is None
+    assert str(got["o3"]["order_purchase_timestamp"]) == "2018-01-02 03:04:05"
+
+
 def test_reviews_stream_ignores_arrival_order(spark, scratch_dir):
     source = oracle.data_dir("odd")
     chunks = split_export(source, "order_reviews", 5)
