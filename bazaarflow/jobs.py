@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaarflow.plans import cohorts, funnel, geo, pipeline, quality, revenue, sellers, stats
+from bazaarflow.plans import cohorts, funnel, geo, payments, pipeline, quality, revenue, sellers, stats
 from bazaarflow.plans.model import STAGED_TABLES, Staged
 from bazaarflow.sources.exports import RAW_TABLES, Exports, export_path, read_export_columns
 from bazaarflow.sources.warehouse import job_root, read_table, write_table
@@ -300,6 +300,11 @@ def customer_geolocation(spark: SparkSession, source_dir: str) -> DataFrame:
     return geo.customer_geolocation(_staged(spark, source_dir))
 
 
+def payment_method_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, paid value, instalments and value share per purchase month and payment type."""
+    return payments.payment_method_mix(_staged(spark, source_dir))
+
+
 # Experiments and regression ----------------------------------------------------------
 
 
