@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaarflow.plans import cohorts, funnel, geo, payments, pipeline, quality, revenue, sellers, stats
+from bazaarflow.plans import cohorts, funnel, geo, payments, pipeline, quality, revenue, sellers, service, stats
 from bazaarflow.plans.model import STAGED_TABLES, Staged
 from bazaarflow.sources.exports import RAW_TABLES, Exports, export_path, read_export_columns
 from bazaarflow.sources.warehouse import job_root, read_table, write_table
@@ -305,6 +305,16 @@ def payment_method_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return payments.payment_method_mix(_staged(spark, source_dir))
 
 
+def seller_shipping_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller, lines handed to the carrier after their shipping limit and the mean days late."""
+    return service.seller_shipping_lateness(_staged(spark, source_dir))
+
+
+def review_response_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per review score, answered reviews, mean days to answer and share answered within two days."""
+    return service.review_response_days(_staged(spark, source_dir))
+
+
 # Experiments and regression ----------------------------------------------------------
 
 
