@@ -315,6 +315,11 @@ def review_response_days(spark: SparkSession, source_dir: str) -> DataFrame:
     return service.review_response_days(_staged(spark, source_dir))
 
 
+def state_pair_freight(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller state and buyer state, delivered lines, orders, mean freight and delivery days."""
+    return service.state_pair_freight(_staged(spark, source_dir))
+
+
 # Experiments and regression ----------------------------------------------------------
 
 

@@ -1,6 +1,6 @@
-"""Service levels: sellers handing orders to the carrier on time, and answers to reviews.
+"""Service levels: hand-over to the carrier, answers to reviews, freight between states.
 
-Both are grouped aggregates over staged tables with map-side partial
+Each is a grouped aggregate over staged tables with map-side partial
 aggregation, so a seller or score that holds a large share of the rows is
 reduced to one partial row per task before the shuffle.  Durations are summed
 as whole microseconds and each mean is rounded once, half away from zero.
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bazaarflow.functions import micros_between, round_ratio
 from bazaarflow.plans.model import Staged
+from bazaarflow.plans.revenue import is_delivered_status
 
 DAY_MICROS = 86_400_000_000
 
@@ -75,6 +76,44 @@ def review_response_days(t: Staged, within_days: int = 2) -> DataFrame:
     )
 
 
+def state_pair_freight(t: Staged) -> DataFrame:
+    """Per (seller state, buyer state) over lines of delivered orders: lines,
+    distinct orders, mean freight per line (2 places) and mean delivery days
+    per line (1 place), showing where shipping across states costs most.
+
+    A busy pair (a large state shipping to itself) is reduced map-side; the
+    distinct-order count shuffles on (pair, order id), so no single task
+    receives a whole pair.  Seller and buyer lookups are joins Spark sizes
+    itself, with adaptive skew splitting for a seller holding many lines.
+    """
+    orders = t.orders.filter(is_delivered_status()).select(
+        "order_id",
+        "customer_id",
+        micros_between("order_purchase_timestamp", "order_delivered_customer_date").alias("_micros"),
+    )
+    lines = (
+        t.order_items.select("order_id", "seller_id", "freight_value")
+        .join(orders, "order_id")
+        .join(t.customers.select("customer_id", "customer_state"), "customer_id")
+        .join(t.sellers.select("seller_id", "seller_state"), "seller_id")
+    )
+    agg = lines.groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("freight_value").alias("_freight_sum"),
+        F.sum(F.col("_micros").cast("decimal(38,0)")).alias("_micros_sum"),
+        F.count("_micros").alias("_micros_n"),
+    )
+    return agg.select(
+        "seller_state",
+        "customer_state",
+        "lines",
+        "orders",
+        round_ratio(F.col("_freight_sum"), F.col("lines"), 2, decimals=2).alias("avg_freight"),
+        round_ratio(F.col("_micros_sum"), F.col("_micros_n") * F.lit(DAY_MICROS), 1).alias("avg_delivery_days"),
+    )
+
+
 # Reference SQL (DuckDB) over the raw exports ----------------------------------
 
 
@@ -116,5 +155,27 @@ FROM (
 """
 
 
+def _state_pair_freight_sql() -> str:
+    from bazaarflow.plans.sqltext import micros, rround
+    from bazaarflow.plans.staging import STAGING_SQL
+
+    delivery = micros("o.order_purchase_timestamp", "o.order_delivered_customer_date")
+    return STAGING_SQL + f"""
+SELECT seller_state, customer_state, lines, orders,
+  {rround('freight_sum', 'lines', 2, 1, 2)} AS avg_freight,
+  {rround('micros_sum', f'micros_n * {DAY_MICROS}', 1)} AS avg_delivery_days
+FROM (
+  SELECT s.seller_state, c.customer_state, count(*) AS lines, count(DISTINCT i.order_id) AS orders,
+    sum(i.freight_value) AS freight_sum, sum({delivery}) AS micros_sum, count({delivery}) AS micros_n
+  FROM stg_order_items i JOIN stg_orders o ON o.order_id = i.order_id
+  JOIN stg_customers c ON c.customer_id = o.customer_id
+  JOIN stg_sellers s ON s.seller_id = i.seller_id
+  WHERE o.order_status = 'delivered'
+  GROUP BY s.seller_state, c.customer_state
+)
+"""
+
+
 SELLER_SHIPPING_LATENESS_SQL = _seller_shipping_lateness_sql()
 REVIEW_RESPONSE_DAYS_SQL = _review_response_days_sql()
+STATE_PAIR_FREIGHT_SQL = _state_pair_freight_sql()
