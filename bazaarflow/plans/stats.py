@@ -19,6 +19,7 @@ from bazaarflow.functions import days_between
 from bazaarflow.functions.stats import chi2_upper_tail, normal_two_sided_p, student_t_two_sided_p
 from bazaarflow.plans.model import Staged
 from bazaarflow.plans.revenue import is_delivered_status
+from bazaarflow.sources.warehouse import materialize
 
 # Two-sided 95% quantile of the standard normal distribution, as used for
 # regression intervals.
@@ -42,15 +43,19 @@ def matched_state_pairs(v3: DataFrame, min_orders: int = 200, k: int = 10) -> Da
     a pair further apart is preceded by at least ``k`` pairs of the same
     state, and the candidates provably contain the ``k`` smallest volume
     differences together with every pair tied with the last of them.
-    Both candidate sets are equi-joins on a rank or an order count.
+    Both candidate sets are equi-joins on a rank or an order count.  The
+    ranked states (one row per state) are materialized once, since the
+    candidate joins read them four times.
     """
     eligible = v3.filter(F.col("customer_state").isNotNull() & (F.col("orders") >= min_orders)).select(
         F.col("customer_state").alias("state"),
         F.col("orders").cast("long").alias("orders"),
         F.col("freight_ratio").alias("freight_ratio"),
     )
-    ranked = eligible.withColumn(
-        "_rank", F.row_number().over(Window.orderBy(F.col("orders").desc(), F.col("state").asc()))
+    ranked = materialize(
+        eligible.withColumn(
+            "_rank", F.row_number().over(Window.orderBy(F.col("orders").desc(), F.col("state").asc()))
+        )
     )
     a = ranked.select(*[F.col(c).alias(f"a_{c}") for c in ranked.columns])
     b = ranked.select(*[F.col(c).alias(f"b_{c}") for c in ranked.columns])

@@ -8,6 +8,7 @@ session names one, else Spark's own warehouse folder.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,3 +40,18 @@ def job_root(spark: SparkSession, job: str, source_dir: str) -> str:
     """A stable folder for one job over one source, so reruns replace their own output."""
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_root(spark)}/bazaarflow/{job}/{tag}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, store it as a table and return a scan of that table.
+
+    For small results (one row per state, say) that several branches of one
+    plan read: without it, each branch re-runs the joins beneath.  Writing a
+    table computes ``df`` exactly once (a reliable ``checkpoint()`` would
+    compute it twice) and cuts the lineage.  The table goes to a new folder
+    under the session's shared folder, so it survives the loss of an executor.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/bazaarflow/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
