@@ -283,8 +283,7 @@ def approx_first_order_value_buckets(spark: SparkSession, source_dir: str) -> Da
 
 
 def repeat_rate_by_value(spark: SparkSession, source_dir: str) -> DataFrame:
-    v10 = customer_cohort(spark, source_dir)
-    return cohorts.repeat_rate_by_value(v10, cohorts.first_order_value_buckets(v10))
+    return cohorts.repeat_rate_by_value(customer_cohort(spark, source_dir))
 
 
 def cohort_retention_matrix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from bazaarflow.operators import first_per_key, quantile_buckets
 from bazaarflow.plans.funnel import dearest_line_category
 from bazaarflow.plans.model import Staged
 from bazaarflow.plans.revenue import is_valid_status
+from bazaarflow.sources.warehouse import materialize
 
 
 def person_orders(t: Staged) -> DataFrame:
@@ -111,16 +112,27 @@ def repeat_rate_by_category(v10: DataFrame, k: int = 15) -> DataFrame:
 
 
 def first_order_value_buckets(v10: DataFrame, q: int = 5, approx: bool = False) -> DataFrame:
-    """Equal-frequency buckets of first-order value (right-closed, merged edges)."""
-    return quantile_buckets(
-        v10.select("customer_unique_id", "first_order_value"), "first_order_value", q, approx
-    ).select("customer_unique_id", "first_order_value", "value_bucket", "bucket_low", "bucket_high")
+    """Equal-frequency buckets of first-order value (right-closed, merged edges).
+
+    The bucket edges and the assignment both read the people, so the
+    per-person rows are stored once rather than re-derived twice.
+    """
+    people = materialize(v10.select("customer_unique_id", "first_order_value"))
+    return quantile_buckets(people, "first_order_value", q, approx).select(
+        "customer_unique_id", "first_order_value", "value_bucket", "bucket_low", "bucket_high"
+    )
 
 
-def repeat_rate_by_value(v10: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Repeat rate (0-1) per value bucket."""
+def repeat_rate_by_value(v10: DataFrame, q: int = 5, approx: bool = False) -> DataFrame:
+    """Repeat rate (0-1) per first-order value bucket (the buckets of
+    :func:`first_order_value_buckets`).
+
+    Each person's repeat flag rides along through the bucketing, so no join
+    back to the people is needed.
+    """
+    people = materialize(v10.select("customer_unique_id", "first_order_value", "is_repeat_purchaser"))
     return (
-        buckets.join(v10.select("customer_unique_id", "is_repeat_purchaser"), "customer_unique_id")
+        quantile_buckets(people, "first_order_value", q, approx)
         .groupBy("value_bucket", "bucket_low", "bucket_high")
         .agg(
             F.count(F.lit(1)).alias("people"),
