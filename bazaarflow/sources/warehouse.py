@@ -1,13 +1,13 @@
 """Stored tables: Parquet writes that replace earlier copies, and reads.
 
-Jobs that materialise tables write them under a warehouse root.  The root is
-the cluster's shared checkpoint folder (``spark.checkpoint.dir``) when the
-session names one, else Spark's own warehouse folder.
+Jobs that materialise tables write them under the cluster's shared checkpoint
+folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,14 +26,33 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared folder for materialised tables and stream state."""
+    """The session's shared folder for stored tables and stream state.
+
+    It is the one named by ``spark.checkpoint.dir``.  A local session without
+    that setting uses Spark's warehouse folder, which its only process sees;
+    a cluster session without it is refused, because its executors could not
+    read what each of them wrote to its own disk.
+    """
     checkpoint = spark.conf.get("spark.checkpoint.dir", None)
     if not checkpoint:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         checkpoint = jdir.get() if jdir.isDefined() else None
     if checkpoint:
         return checkpoint.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if re.match(r"local(\[|$)", spark.sparkContext.master):
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+
+
+def application_root(spark: SparkSession) -> str:
+    """A folder for this application's intermediate tables, removed when its JVM ends."""
+    root = f"{shared_root(spark)}/bazaarflow/{spark.sparkContext.applicationId}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        fs.mkdirs(path)
+        fs.deleteOnExit(path)
+    return root
 
 
 def job_root(spark: SparkSession, job: str, source_dir: str) -> str:
@@ -45,13 +64,13 @@ def job_root(spark: SparkSession, job: str, source_dir: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, store it as a table and return a scan of that table.
 
-    For small results (one row per state, say) that several branches of one
-    plan read: without it, each branch re-runs the joins beneath.  Writing a
-    table computes ``df`` exactly once (a reliable ``checkpoint()`` would
-    compute it twice) and cuts the lineage.  The table goes to a new folder
-    under the session's shared folder, so it survives the loss of an executor.
+    For results that several branches of one plan read: without it, each
+    branch re-runs the joins beneath.  Writing a table computes ``df`` exactly
+    once (a reliable ``checkpoint()`` would compute it twice) and cuts the
+    lineage.  The table survives the loss of an executor and goes with the
+    application's own folder, so callers that need it longer store it themselves.
     """
     spark = df.sparkSession
-    path = f"{shared_root(spark)}/bazaarflow/materialized/{uuid.uuid4().hex}"
+    path = f"{application_root(spark)}/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
