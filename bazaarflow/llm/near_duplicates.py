@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaarflow.llm.components import connected_components
+from bazaarflow.llm.joins import broadcast_if_small
 from bazaarflow.sources.warehouse import materialize
 
 BITS = 64
@@ -271,4 +272,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     later = groups.filter(F.col("doc_id") > F.col("component_id")).select("doc_id")
-    return docs.join(materialize(later), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(broadcast_if_small(materialize(later)), "doc_id", "left_anti").select(*docs.columns)
