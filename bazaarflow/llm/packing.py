@@ -35,7 +35,7 @@ from bazaarflow.sources.warehouse import materialize
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 #: Texts' characters that are tokenized together.
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 1_000_000
 
 Filling = tuple[int, ...]
 Packing = list[tuple[Filling, int]]

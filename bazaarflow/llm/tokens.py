@@ -12,26 +12,51 @@ import numpy as np
 UNSPLIT = re.compile(r"\s \s|\s $|<\|")
 
 
+#: A byte-level vocabulary writes each byte as a visible character: itself if it has
+#: one, else the next free character from 256 on.
+VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+HIDDEN = [b for b in range(256) if b not in VISIBLE]
+LETTERS = {b: b for b in VISIBLE} | {b: 256 + i for i, b in enumerate(HIDDEN)}
+ENDS = ".,;:!?"
+
+
 class WordTokenizer:
     """Ids of a byte-level BPE tokenizer file as little-endian unsigned 32-bit bytes.
 
     Such a tokenizer never joins a space with what stands before it, so a text
-    may be cut before its spaces and each piece encoded once.  Texts in which
-    a cut could matter are encoded whole.  The cache is emptied when it holds
-    ``cached`` pieces, which bounds its memory and changes no result.
+    may be cut before its spaces and each piece encoded once.  Pieces that are
+    one word go straight to the tokenizer's merges.  Texts in which a cut could
+    matter are encoded whole.  The cache is emptied when it holds ``cached``
+    pieces, which bounds its memory and changes no result.
     """
 
-    def __init__(self, path: str, cached: int = 1_000_000):
+    def __init__(self, path: str, cached: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.merges = self.tokenizer.model
         self.cached = cached
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def _word(self, word: str) -> bytes:
+        ids = [x.id for x in self.merges.tokenize(word.encode().decode("latin-1").translate(LETTERS))]
+        return np.array(ids, "<u4").tobytes()
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Put the ids of new pieces into the cache."""
+        mixed = []
+        for piece in pieces:
+            body = piece.removeprefix(" ")
+            if body.isalpha():
+                self.known[piece] = self._word(piece)
+            elif body[:-1].isalpha() and body[-1] in ENDS:
+                stem = piece[:-1]
+                self.known[piece] = (self.known.get(stem) or self._word(stem)) + self._word(piece[-1])
+            else:
+                mixed.append(piece)
+        for piece, found in zip(mixed, self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False)):
+            self.known[piece] = np.array(found.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, without special tokens."""
@@ -44,8 +69,7 @@ class WordTokenizer:
             else:
                 first, *rest = text.split(" ")
                 pieces.append([first, *(" " + x for x in rest)])
-        new = list({x for own in pieces for x in own if x not in self.known})
-        self.known.update(zip(new, self._encode(new)))
+        self._learn({x for own in pieces for x in own if x not in self.known})
         return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
 
 
