@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Accepted layouts: a date, optionally followed by a space or 'T' and a time of
 # day with minutes, optional seconds and an optional fraction of a second.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?\z"
 
 MICROS_PER_DAY = 86_400_000_000
 

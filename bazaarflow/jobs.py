@@ -42,10 +42,9 @@ def ingest_raw_exports(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land the exports, then write the eight staging tables; rows per staging table."""
+    """Clean the exports and write the eight staging tables; rows per staging table."""
     root = job_root(spark, "stage_all_tables", source_dir)
-    pipeline.ingest(spark, source_dir, root)
-    return pipeline.stage_all(spark, root)
+    return pipeline.stage_all(spark, source_dir, root)
 
 
 def register_analytic_views(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -304,6 +303,11 @@ def payment_method_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return payments.payment_method_mix(_staged(spark, source_dir))
 
 
+def seller_repeat_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers per seller and the share who bought from it again."""
+    return service.seller_repeat_buyers(_staged(spark, source_dir))
+
+
 def seller_shipping_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per seller, lines handed to the carrier after their shipping limit and the mean days late."""
     return service.seller_shipping_lateness(_staged(spark, source_dir))

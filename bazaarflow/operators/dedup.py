@@ -29,14 +29,18 @@ def with_row_order(df: DataFrame) -> DataFrame:
 
     Parquet scans expose an exact row index.  Other file scans fall back to
     the file path plus a monotonically increasing id, which follows split
-    order within a file; in-memory frames use the id alone.
+    order within a file; in-memory frames use the id alone.  Numbered part
+    files count by number, so the 100,000th follows the one before it.
     """
     if SOURCE_ROW in df.columns:
         return df
+    path = F.col("_metadata.file_path")
+    number = F.lpad(F.regexp_extract(path, r"/part-(\d+)", 1), 12, "0")
+    path = F.regexp_replace(path, F.lit(r"/part-\d+"), F.concat(F.lit("/part-"), number)).alias(SOURCE_FILE)
     try:
         return df.select(
             "*",
-            F.col("_metadata.file_path").alias(SOURCE_FILE),
+            path,
             F.col("_metadata.row_index").alias(SOURCE_ROW),
         )
     except AnalysisException:
@@ -44,7 +48,7 @@ def with_row_order(df: DataFrame) -> DataFrame:
     try:
         return df.select(
             "*",
-            F.col("_metadata.file_path").alias(SOURCE_FILE),
+            path,
             F.monotonically_increasing_id().alias(SOURCE_ROW),
         )
     except AnalysisException:

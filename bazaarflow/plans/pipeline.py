@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from bazaarflow.plans import cohorts, funnel, revenue, sellers
 from bazaarflow.plans.model import STAGED_TABLES, Staged
-from bazaarflow.operators import with_row_order
-from bazaarflow.sources.exports import RAW_SCHEMAS, RAW_TABLES, export_path, missing_exports, read_csv
+from bazaarflow.operators.dedup import ROW_ORDER_COLUMNS
+from bazaarflow.sources.exports import RAW_TABLES, Exports, missing_exports, read_export
 from bazaarflow.sources.warehouse import read_table, write_table
 
 VIEW_PREFIX = "v_"
@@ -50,47 +50,31 @@ def _counts(spark: SparkSession, objects: list[tuple[str, str, DataFrame]]) -> D
     return reduce(DataFrame.unionByName, frames)
 
 
-def _read_raw_export(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    path = export_path(spark, source_dir, table)
-    schema = RAW_SCHEMAS[table]
-    if path.endswith(".csv"):
-        return read_csv(spark, path, schema)
-    return spark.read.schema(schema).parquet(path)
-
-
 def ingest(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     """Land the nine raw exports unchanged as raw tables under ``root``.
 
-    All inputs are checked first; if any is absent, one error names every
-    absent export and nothing is written.  Returns (table_name, row_count).
+    All inputs are checked first; if an export or a required column is absent,
+    an error names it and nothing is written.  Returns (table_name, row_count).
     """
     missing = missing_exports(spark, source_dir)
     if missing:
         raise MissingExportsError("missing raw exports: " + ", ".join(missing))
-    for table in RAW_TABLES:
-        write_table(_read_raw_export(spark, source_dir, table), root, f"raw/{table}")
+    exports = {table: read_export(spark, source_dir, table) for table in RAW_TABLES}
+    for table, rows in exports.items():
+        write_table(rows.drop(*ROW_ORDER_COLUMNS), root, f"raw/{table}")
     return _counts(spark, [(t, "raw", read_table(spark, root, f"raw/{t}")) for t in RAW_TABLES]).select(
         F.col("object").alias("table_name"), "row_count"
     )
 
 
-def raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The stored raw tables, each with its row position for file-order rules.
-
-    Spark writes a table's part files in partition order with a shared job
-    id, so ordering by file name and row index reproduces the landed order.
-    """
-    return {t: with_row_order(read_table(spark, root, f"raw/{t}")) for t in RAW_TABLES}
-
-
-def stage_all(spark: SparkSession, root: str) -> DataFrame:
-    """Clean the stored raw tables and write the eight staging tables under ``root``.
+def stage_all(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Clean the raw exports and write the eight staging tables under ``root``.
 
-    Raw tables are left unchanged.  Returns (table_name, row_count) of the
-    written stg_ tables.
+    Rows are taken from the exports rather than from landed copies, whose
+    files needn't keep the exports' row order, and the first row of a key
+    counts.  Returns (table_name, row_count) of the written stg_ tables.
     """
-    raw = raw_tables(spark, root)
-    staged = Staged.from_raw(raw)
+    staged = Staged.from_raw(Exports(spark, source_dir))
     for short, name in STAGED_TABLES.items():
         write_table(getattr(staged, short), root, name)
     return _counts(
@@ -110,7 +94,7 @@ def analytic_views(t: Staged) -> dict[str, DataFrame]:
         "monthly_revenue_by_category": revenue.monthly_revenue_by_category(v1),
         "regional_analysis": revenue.regional_analysis(t),
         "seller_order_facts": v4,
-        "seller_performance": sellers.seller_performance(v4),
+        "seller_performance": sellers.seller_performance(v4, stored=False),
         "delivery_delay_vs_review": sellers.delivery_delay_vs_review(t),
         "order_funnel_stages": funnel.public(v7),
         "funnel_summary": funnel.funnel_summary(v7),
@@ -138,7 +122,7 @@ def rebuild(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     Missing inputs fail the build before anything is written.
     """
     ingest(spark, source_dir, root)
-    stage_all(spark, root)
+    stage_all(spark, source_dir, root)
     staged = Staged.from_warehouse(spark, root)
     register_views(spark, staged)
     objects = [(t, "raw", read_table(spark, root, f"raw/{t}")) for t in RAW_TABLES]
@@ -152,7 +136,6 @@ __all__ = [
     "MissingExportsError",
     "analytic_views",
     "ingest",
-    "raw_tables",
     "rebuild",
     "register_views",
     "stage_all",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaarflow.functions import micros_between, round_ratio
+from bazaarflow.plans.cohorts import person_orders
 from bazaarflow.plans.model import Staged
 from bazaarflow.plans.revenue import is_delivered_status
 
@@ -117,6 +118,25 @@ def state_pair_freight(t: Staged) -> DataFrame:
 # Reference SQL (DuckDB) over the raw exports ----------------------------------
 
 
+def seller_repeat_buyers(t: Staged) -> DataFrame:
+    """Per seller: people who bought from it, those who did so in more than one order, and their share.
+
+    Lines of valid orders with a customer count; several lines of one order
+    are one purchase.
+    """
+    bought = t.order_items.filter(F.col("seller_id").isNotNull()).select("seller_id", "order_id").distinct()
+    people = (
+        bought.join(person_orders(t).select("order_id", "customer_unique_id"), "order_id")
+        .groupBy("seller_id", "customer_unique_id")
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+    return (
+        people.groupBy("seller_id")
+        .agg(F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("orders") > 1).alias("repeat_buyers"))
+        .withColumn("repeat_buyer_share", F.col("repeat_buyers") / F.col("buyers"))
+    )
+
+
 def _seller_shipping_lateness_sql() -> str:
     from bazaarflow.plans.sqltext import micros, rround
     from bazaarflow.plans.staging import STAGING_SQL
@@ -179,3 +199,20 @@ FROM (
 SELLER_SHIPPING_LATENESS_SQL = _seller_shipping_lateness_sql()
 REVIEW_RESPONSE_DAYS_SQL = _review_response_days_sql()
 STATE_PAIR_FREIGHT_SQL = _state_pair_freight_sql()
+
+
+def _seller_repeat_buyers_sql() -> str:
+    from bazaarflow.plans.staging import STAGING_SQL
+
+    return STAGING_SQL + """
+SELECT seller_id, count(*) AS buyers, count(*) FILTER (n > 1) AS repeat_buyers,
+  count(*) FILTER (n > 1) / count(*) AS repeat_buyer_share
+FROM (
+  SELECT i.seller_id, c.customer_unique_id, count(DISTINCT i.order_id) AS n
+  FROM stg_order_items i JOIN stg_orders o USING (order_id) JOIN stg_customers c USING (customer_id)
+  WHERE i.seller_id IS NOT NULL AND o.order_status NOT IN ('canceled', 'unavailable')
+  GROUP BY ALL)
+GROUP BY seller_id"""
+
+
+SELLER_REPEAT_BUYERS_SQL = _seller_repeat_buyers_sql()

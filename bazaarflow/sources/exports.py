@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bazaarflow.operators.dedup import with_row_order
+from bazaarflow.operators.dedup import ROW_ORDER_COLUMNS, with_row_order
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -136,16 +137,26 @@ def missing_exports(spark: SparkSession, source_dir: str, tables: Iterable[str]
     return [t for t in tables if export_path(spark, source_dir, t) is None]
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
-    """Read a CSV export with a header, without cleaning.
+#: Text that stands for a missing value in a CSV export.
+MISSING_TEXT = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+
+class MissingColumnsError(ValueError):
+    """Raised before anything is staged or written when an export lacks a required column."""
+
+
+def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Read a CSV export as text, its columns named by the header, without cleaning.
 
     Quoted fields may hold newlines and doubled quotes.  ``multi_line`` keeps
     such fields intact but makes each file one split; turn it off for large
     exports known to have no multi-line text.
     """
     return (
-        spark.read.schema(schema)
-        .option("header", True)
+        spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
@@ -153,24 +164,29 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: b
     )
 
 
-def read_export(
-    spark: SparkSession, source_dir: str, table: str, declared: bool = True
-) -> DataFrame:
-    """Read one raw export as text, with its file position attached.
+def read_export(spark: SparkSession, source_dir: str, table: str, multi_line: bool = True) -> DataFrame:
+    """Read one raw export with its declared types and each row's file position.
 
-    ``declared`` reads with the declared schema, which skips footer and
-    header inference; switch it off to see the columns actually present.
+    Columns are found by name, in any order, and extra ones are kept.  In CSV,
+    ``MISSING_TEXT`` reads as NULL.
     """
     path = export_path(spark, source_dir, table)
     if path is None:
         raise FileNotFoundError(f"raw export '{table}' not found under {source_dir}")
-    schema = RAW_SCHEMAS[table]
-    if path.endswith(".csv"):
-        df = read_csv(spark, path, schema)
-    else:
-        reader = spark.read.schema(schema) if declared else spark.read
-        df = reader.parquet(path)
-    return with_row_order(df)
+    csv = path.endswith(".csv")
+    found = read_csv(spark, path, multi_line) if csv else spark.read.parquet(path)
+    declared = RAW_SCHEMAS[table]
+    absent = [c for c in declared.fieldNames() if c not in found.columns]
+    if absent:
+        raise MissingColumnsError(f"raw export '{table}' lacks " + ", ".join(absent))
+    extra = [c for c in found.columns if c not in declared.fieldNames()]
+
+    def value(name: str) -> Column:
+        text = F.col(f"`{name}`")
+        return F.when(~text.isin(*MISSING_TEXT), text) if csv else text
+
+    typed = [value(f.name).try_cast(f.dataType).alias(f.name) for f in declared.fields]
+    return with_row_order(found).select(*typed, *(value(c).alias(c) for c in extra), *ROW_ORDER_COLUMNS)
 
 
 def read_export_columns(spark: SparkSession, source_dir: str, table: str) -> list[str]:
