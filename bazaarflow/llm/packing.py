@@ -29,13 +29,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaarflow.llm.numbering import number_within
-from bazaarflow.llm.tokens import word_tokenizer
+from bazaarflow.llm.tokens import text_tokenizer
 from bazaarflow.sources.warehouse import materialize
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
-#: Texts' characters that are tokenized together.
-BATCH_CHARS = 1_000_000
 
 Filling = tuple[int, ...]
 Packing = list[tuple[Filling, int]]
@@ -201,26 +199,19 @@ def document_pieces(
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_tokenizer(path).encode
+        encode = text_tokenizer(path).encode
         for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), batch.column(1)
-            at = 0
-            while at < len(ids):
-                some, chars = [], 0
-                while at + len(some) < len(ids) and chars < BATCH_CHARS:
-                    some.append(texts[at + len(some)].as_py() or "")
-                    chars += len(some[-1])
-                rows = []
-                for doc, tokens in zip(ids[at : at + len(some)], encode(some)):
-                    tokens += end
-                    n = len(tokens) // 4
-                    cuts = [0, *range(n % sequence_tokens or sequence_tokens, n + 1, sequence_tokens)]
-                    rows += [
-                        (doc, i, low, high - low, zlib.crc32(tokens[4 * low : 4 * high]))
-                        for i, (low, high) in enumerate(zip(cuts, cuts[1:]))
-                    ]
-                at += len(some)
-                yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=schema.names), schema)
+            rows = []
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                tokens = encode(text.as_py() or "") + end
+                n = len(tokens) // 4
+                cuts = [0, *range(n % sequence_tokens or sequence_tokens, n + 1, sequence_tokens)]
+                rows += [
+                    (doc, i, low, high - low, zlib.crc32(tokens[4 * low : 4 * high]))
+                    for i, (low, high) in enumerate(zip(cuts, cuts[1:]))
+                ]
+            columns = zip(*rows) if rows else [()] * len(schema)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
     schema = pa.schema(
         [("doc_id", pa.int64()), ("piece", pa.int32())]
@@ -284,8 +275,9 @@ def training_sequences(docs: DataFrame, placed: DataFrame, tokenizer: str | None
 
     @F.pandas_udf("array<int>")
     def tokens(text: pd.Series) -> pd.Series:
-        found = word_tokenizer(path).encode([x or "" for x in text])
-        return pd.Series([np.append(np.frombuffer(x, "<u4"), END_OF_DOCUMENT).astype(np.int32) for x in found])
+        encode = text_tokenizer(path).encode
+        found = (np.frombuffer(encode(x or ""), "<u4") for x in text)
+        return pd.Series([np.append(x, END_OF_DOCUMENT).astype(np.int32) for x in found])
 
     cut = F.slice(tokens("text"), F.col("start").cast("int") + 1, F.col("length").cast("int"))
     return (

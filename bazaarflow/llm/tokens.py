@@ -1,79 +1,55 @@
-"""Token ids of texts, with a cache of the words that recur."""
+"""Token ids of texts by a tokenizer file."""
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from functools import lru_cache
 
 import numpy as np
 
-#: Where a space stands inside a run of white space, or a special token's text may stand.
-UNSPLIT = re.compile(r"\s \s|\s $|<\|")
-
-
 #: A byte-level vocabulary writes each byte as a visible character: itself if it has
 #: one, else the next free character from 256 on.
 VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 HIDDEN = [b for b in range(256) if b not in VISIBLE]
-LETTERS = {b: b for b in VISIBLE} | {b: 256 + i for i, b in enumerate(HIDDEN)}
-ENDS = ".,;:!?"
+BYTES = {chr(b): b for b in VISIBLE} | {chr(256 + i): b for i, b in enumerate(HIDDEN)}
+#: How byte-level tokenizers split a text before they merge bytes.
+SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
-class WordTokenizer:
-    """Ids of a byte-level BPE tokenizer file as little-endian unsigned 32-bit bytes.
+class TextTokenizer:
+    """Ids of a tokenizer file as little-endian unsigned 32-bit bytes, without special tokens.
 
-    Such a tokenizer never joins a space with what stands before it, so a text
-    may be cut before its spaces and each piece encoded once.  Pieces that are
-    one word go straight to the tokenizer's merges.  Texts in which a cut could
-    matter are encoded whole.  The cache is emptied when it holds ``cached``
-    pieces, which bounds its memory and changes no result.
+    For a plain byte-level BPE file the merges run in ``tiktoken``, which gives
+    the same ids in a fraction of the time.  Texts that spell an added token,
+    and all texts of other kinds of file, go to ``tokenizers`` itself.
     """
 
-    def __init__(self, path: str, cached: int = 400_000):
+    def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.merges = self.tokenizer.model
-        self.cached = cached
-        self.known: dict[str, bytes] = {}
-
-    def _word(self, word: str) -> bytes:
-        ids = [x.id for x in self.merges.tokenize(word.encode().decode("latin-1").translate(LETTERS))]
-        return np.array(ids, "<u4").tobytes()
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Put the ids of new pieces into the cache."""
-        mixed = []
-        for piece in pieces:
-            body = piece.removeprefix(" ")
-            if body.isalpha():
-                self.known[piece] = self._word(piece)
-            elif body[:-1].isalpha() and body[-1] in ENDS:
-                stem = piece[:-1]
-                self.known[piece] = (self.known.get(stem) or self._word(stem)) + self._word(piece[-1])
-            else:
-                mixed.append(piece)
-        for piece, found in zip(mixed, self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, without special tokens."""
-        if len(self.known) > self.cached:
-            self.known.clear()
-        pieces = []
-        for text in texts:
-            if UNSPLIT.search(text):
-                pieces.append([text])
-            else:
-                first, *rest = text.split(" ")
-                pieces.append([first, *(" " + x for x in rest)])
-        self._learn({x for own in pieces for x in own if x not in self.known})
-        return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
+        self.added = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
+        form = json.loads(self.tokenizer.to_str())
+        before, model = form["pre_tokenizer"] or {}, form["model"]
+        self.merges = None
+        if (
+            (model["type"], before.get("type"), before.get("use_regex")) == ("BPE", "ByteLevel", True)
+            and not (before["add_prefix_space"] or form["normalizer"] or model["dropout"] or model["ignore_merges"])
+        ):
+            ranks = {bytes(map(BYTES.get, k)): i for k, i in model["vocab"].items() if k not in self.added}
+            self.merges = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> bytes:
+        """The ids of one text."""
+        if self.merges is None or any(x in text for x in self.added):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return self.merges.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
 
 
 @lru_cache(maxsize=1)
-def word_tokenizer(path: str) -> WordTokenizer:
+def text_tokenizer(path: str) -> TextTokenizer:
     """One tokenizer for all tasks of a worker process."""
-    return WordTokenizer(path)
+    return TextTokenizer(path)

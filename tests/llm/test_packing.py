@@ -11,20 +11,21 @@ import pytest
 from tokenizers import Tokenizer
 
 from bazaarflow.llm import packing
-from bazaarflow.llm.tokens import WordTokenizer
+from bazaarflow.llm.tokens import TextTokenizer
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def test_cached_words_give_the_tokenizers_ids():
-    plain, cached = Tokenizer.from_file(TOKENIZER), WordTokenizer(TOKENIZER, cached=50)
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_are_those_of_the_tokenizer(name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    plain, ours = Tokenizer.from_file(path), TextTokenizer(path)
     rnd = random.Random(1)
-    parts = [" ", "  ", "\n", "\t", "a", "b'", "'s", "12", ".", "é", " ", "\x1c", "　", "!", "<|endoftext|>"]
+    parts = [" ", "  ", "\n", "\t", "a", "b'", "'s", "12", ".", "é", " ", "\x1c", "　", "!", "<|endoftext|>"]
     texts = ["".join(rnd.choices(parts, k=rnd.randint(0, 12))) for _ in range(3000)]
-    for at in range(0, len(texts), 100):
-        found = cached.encode(texts[at : at + 100])
-        for text, ids in zip(texts[at : at + 100], found):
-            assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+    for text in [*texts, "long" * 20_000, " " * 50_000]:
+        found = np.frombuffer(ours.encode(text), "<u4").tolist()
+        assert found == plain.encode(text, add_special_tokens=False).ids, repr(text[:50])
 
 
 def fewest(lengths, capacity):
