@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bazaarflow.plans import cohorts, funnel, geo, payments, pipeline, quality, revenue, sellers, service, stats
 from bazaarflow.plans.model import STAGED_TABLES, Staged
-from bazaarflow.sources.exports import RAW_TABLES, Exports, export_path, read_export_columns
+from bazaarflow.sources.exports import RAW_TABLES, Exports, export_path, file_version, read_export_columns
 from bazaarflow.sources.warehouse import job_root, read_table, write_table
 from bazaarflow.streaming import revenue as live_revenue
 from bazaarflow.streaming import staging as live_staging
@@ -250,7 +250,7 @@ def _first_orders(t: Staged) -> DataFrame:
 
 
 def _cohort(t: Staged) -> DataFrame:
-    return cohorts.customer_cohort(t, _first_orders(t))
+    return cohorts.customer_cohort(t, revenue.order_revenue(t))
 
 
 def customer_first_order(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -407,7 +407,7 @@ def view_fanout_check(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = Exports(spark, source_dir)
     t = Staged.from_raw(raw)
     v1 = revenue.order_revenue(t)
-    v10 = cohorts.customer_cohort(t, cohorts.customer_first_order(t, v1))
+    v10 = cohorts.customer_cohort(t, v1)
     return quality.view_fanout_check(raw["order_reviews"], t, funnel.order_funnel_stages(t, v1), v10)
 
 
@@ -418,35 +418,43 @@ def duplicate_key_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 # Streaming ---------------------------------------------------------------------------
 
 
+def _stream_root(spark: SparkSession, job: str, source_dir: str, table: str) -> tuple[str, str]:
+    """The export a stream reads and the folder of its table and progress.
+
+    A single-file export that was replaced is another stream, so it gets a
+    new folder instead of adding to what the old file gave.
+    """
+    source = export_path(spark, source_dir, table)
+    if source is None:
+        raise FileNotFoundError(f"raw export '{table}' not found under {source_dir}")
+    return source, job_root(spark, job, source + file_version(spark, source))
+
+
 def stream_stage_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the orders stream over the export until caught up; the maintained table."""
-    root = job_root(spark, "stream_stage_orders", source_dir)
-    query = live_staging.run_stage_orders(
-        spark, export_path(spark, source_dir, "shop_orders"), f"{root}/table", f"{root}/checkpoint"
-    )
+    source, root = _stream_root(spark, "stream_first_orders", source_dir, "shop_orders")
+    query = live_staging.run_stage_orders(spark, source, f"{root}/table", f"{root}/checkpoint")
     query.awaitTermination()
     return live_staging.read_staged_orders(spark, f"{root}/table")
 
 
 def stream_latest_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the reviews stream over the export until caught up; the maintained table."""
-    root = job_root(spark, "stream_latest_reviews", source_dir)
-    query = live_staging.run_latest_reviews(
-        spark, export_path(spark, source_dir, "order_reviews"), f"{root}/table", f"{root}/checkpoint"
-    )
+    source, root = _stream_root(spark, "stream_latest_reviews", source_dir, "order_reviews")
+    query = live_staging.run_latest_reviews(spark, source, f"{root}/table", f"{root}/checkpoint")
     query.awaitTermination()
     return live_staging.read_latest_reviews(spark, f"{root}/table")
 
 
 def live_category_gmv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the order-line stream against the fixed staged tables; the maintained GMV table."""
-    root = job_root(spark, "live_category_gmv", source_dir)
+    source, root = _stream_root(spark, "live_category_gmv", source_dir, "order_items")
     t = _staged(spark, source_dir)
     for name in ("orders", "products", "customers"):
         write_table(getattr(t, name), f"{root}/fixed", STAGED_TABLES[name])
     fixed = Staged.from_warehouse(spark, f"{root}/fixed")
     query = live_revenue.run_live_category_gmv(
-        spark, export_path(spark, source_dir, "order_items"), fixed, f"{root}/state", f"{root}/checkpoint"
+        spark, source, fixed, f"{root}/state", f"{root}/checkpoint"
     )
     query.awaitTermination()
     return live_revenue.read_live_category_gmv(spark, f"{root}/state")

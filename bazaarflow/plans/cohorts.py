@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaarflow.functions import month_label, round_ratio
-from bazaarflow.operators import first_per_key, quantile_buckets
+from bazaarflow.operators import quantile_buckets
 from bazaarflow.plans.funnel import dearest_line_category
 from bazaarflow.plans.model import Staged
 from bazaarflow.plans.revenue import is_valid_status
@@ -30,18 +30,22 @@ def person_orders(t: Staged) -> DataFrame:
     )
 
 
-def customer_first_order(t: Staged, v1: DataFrame) -> DataFrame:
-    """Each person's earliest valid order (a NULL time counts earliest, ties to
-    the smaller order id), with its month, state, value (sum of its staged
-    line prices) and the category of its dearest line in the revenue view.
+def _people(t: Staged, v1: DataFrame) -> DataFrame:
+    """Each person's first order as in ``customer_first_order``, and ``n_orders``.
 
-    The first order is a top-1 per person reduced before the shuffle; line
-    values are pre-aggregated to one row per order before joining.
+    One aggregate over the joined orders and customers finds both, reduced
+    per person before the shuffle; line values are pre-aggregated to one row
+    per order before joining.  Staged orders are unique by id and each has one
+    customer row, so counting rows counts distinct orders.
     """
-    first = first_per_key(
-        person_orders(t),
-        ["customer_unique_id"],
-        [F.col("order_purchase_timestamp").asc_nulls_first(), F.col("order_id").asc()],
+    time = F.col("order_purchase_timestamp")
+    first = F.min_by(
+        F.struct("order_id", "order_purchase_timestamp", "customer_state"),
+        F.struct(time.isNotNull(), time, "order_id"),
+    )
+    per_person = person_orders(t).groupBy("customer_unique_id")
+    first = per_person.agg(first.alias("_first"), F.count(F.lit(1)).alias("n_orders")).select(
+        "customer_unique_id", "_first.*", "n_orders"
     )
     values = t.order_items.groupBy("order_id").agg(F.sum("price").alias("first_order_value"))
     return (
@@ -54,18 +58,21 @@ def customer_first_order(t: Staged, v1: DataFrame) -> DataFrame:
             F.col("customer_state").alias("first_order_state"),
             "first_order_value",
             F.col("category").alias("first_order_category"),
+            "n_orders",
         )
     )
 
 
-def customer_cohort(t: Staged, v9: DataFrame) -> DataFrame:
-    """One row per person: first-order facts, valid order count and repeat flag.
+def customer_first_order(t: Staged, v1: DataFrame) -> DataFrame:
+    """Each person's earliest valid order (a NULL time counts earliest, ties to
+    the smaller order id), with its month, state, value (sum of its staged
+    line prices) and the category of its dearest line in the revenue view."""
+    return _people(t, v1).drop("n_orders")
 
-    Staged orders are unique by id and each has one customer row, so counting
-    rows per person counts distinct orders.
-    """
-    counts = person_orders(t).groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("n_orders"))
-    return v9.join(counts, "customer_unique_id").select(
+
+def customer_cohort(t: Staged, v1: DataFrame) -> DataFrame:
+    """One row per known person: first-order facts, valid order count and repeat flag."""
+    return _people(t, v1).filter(F.col("customer_unique_id").isNotNull()).select(
         "customer_unique_id",
         "cohort_month",
         "first_order_state",

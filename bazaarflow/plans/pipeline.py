@@ -88,7 +88,7 @@ def analytic_views(t: Staged) -> dict[str, DataFrame]:
     v4 = sellers.seller_order_facts(t)
     v7 = funnel.order_funnel_stages(t, v1)
     v9 = cohorts.customer_first_order(t, v1)
-    v10 = cohorts.customer_cohort(t, v9)
+    v10 = cohorts.customer_cohort(t, v1)
     return {
         "order_revenue": v1,
         "monthly_revenue_by_category": revenue.monthly_revenue_by_category(v1),

@@ -122,6 +122,14 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def file_version(spark: SparkSession, path: str) -> str:
+    """What changes when the single file at ``path`` is replaced; empty for a folder, which only grows."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    status = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
+    return "" if status.isDirectory() else f"@{status.getModificationTime()}-{status.getLen()}"
+
+
 def export_path(spark: SparkSession, source_dir: str, table: str) -> str | None:
     """The Parquet or CSV file (or folder) holding ``table`` under ``source_dir``."""
     base = source_dir.rstrip("/")

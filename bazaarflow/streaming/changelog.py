@@ -3,18 +3,19 @@
 Each micro-batch writes the rows it changed into its own ``batch_id=N``
 folder, replacing that folder if the batch is run again after a failure, so
 a replayed batch never duplicates rows.  Reading the table keeps, per key, the
-row of the latest batch that wrote it (merge on read).  Compaction is a plain
-rewrite of :func:`read_latest` into a new folder.
+row of the latest or the earliest batch that wrote it (merge on read).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bazaarflow.operators import first_per_key
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -39,9 +40,10 @@ def read_latest(spark: SparkSession, table_path: str, keys: Sequence[str], schem
     A top-1 per key, reduced map-side before the shuffle.
     """
     changes = read_changes(spark, table_path, schema)
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
-    return (
-        changes.withColumn("_latest", F.row_number().over(w))
-        .filter(F.col("_latest") == 1)
-        .select(*schema.fieldNames())
-    )
+    return first_per_key(changes, keys, [F.col(BATCH_COLUMN).desc()]).select(*schema.fieldNames())
+
+
+def read_earliest(spark: SparkSession, table_path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+    """The maintained table where a key's first row stays: per key, the row of the earliest batch."""
+    changes = read_changes(spark, table_path, schema)
+    return first_per_key(changes, keys, [F.col(BATCH_COLUMN).asc()]).select(*schema.fieldNames())

@@ -15,9 +15,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from bazaarflow.functions import parse_timestamp
-from bazaarflow.plans.staging import ORDER_TIMESTAMPS, STAGE_ORDER_REVIEWS_SQL, STAGE_ORDERS_SQL
+from bazaarflow.operators import with_row_order
+from bazaarflow.plans.staging import ORDER_TIMESTAMPS, STAGE_ORDER_REVIEWS_SQL, STAGE_ORDERS_SQL, stage_orders
 from bazaarflow.sources.exports import RAW_SCHEMAS, is_directory
-from bazaarflow.streaming.changelog import read_latest, write_batch
+from bazaarflow.streaming.changelog import read_earliest, read_latest, write_batch
 
 STAGED_ORDER_SCHEMA = T.StructType(
     [
@@ -42,7 +43,7 @@ STAGED_REVIEW_SCHEMA = T.StructType(
 
 
 def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a raw export folder (or single file) with its declared schema and each row's stream position.
+    """Stream a raw export folder (or single file) with its declared schema and each row's file position.
 
     Files are taken in arrival order; ``max_files_per_trigger`` bounds a
     micro-batch.  A single file is streamed as its folder filtered to that
@@ -55,42 +56,12 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigge
         folder, _, name = path.rstrip("/").rpartition("/")
         reader = reader.option("pathGlobFilter", name)
         path = folder
-    return reader.parquet(path).select(
-        "*",
-        F.col("_metadata.file_modification_time").alias("_source_time"),
-        F.col("_metadata.file_path").alias("_source_file"),
-        F.col("_metadata.row_index").alias("_source_row"),
-    )
+    return with_row_order(reader.parquet(path))
 
 
 # Orders: first row seen per order id -------------------------------------------------
 
 
-def stage_orders_stream(raw_stream: DataFrame) -> DataFrame:
-    """Per order id, the first row in stream order, cleaned as in batch staging.
-
-    A file stream takes files in modification-time order, so a row's stream
-    position is (file modification time, file path, row index).  A streaming
-    aggregate keeps, per order id, the parsed row with the smallest position
-    (``min_by``) in the JVM state store: a later row with a known id never
-    wins, and a row that arrives earlier in the same micro-batch does.  State
-    is one compact typed row per id; rows are parsed before the shuffle.
-    """
-    parsed = raw_stream.select(
-        "order_id",
-        "customer_id",
-        "order_status",
-        *[parse_timestamp(c).alias(c) for c in ORDER_TIMESTAMPS],
-        F.struct(
-            F.col("_source_time").alias("file_time"),
-            F.col("_source_file").alias("file"),
-            F.col("_source_row").alias("row"),
-        ).alias("_position"),
-    )
-    row = F.struct(*[F.col(c) for c in STAGED_ORDER_SCHEMA.fieldNames()])
-    return parsed.groupBy("order_id").agg(F.min_by(row, "_position").alias("_first")).select("_first.*")
-
-
 def run_stage_orders(
     spark: SparkSession,
     source: str,
@@ -98,11 +69,19 @@ def run_stage_orders(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the orders stream into a change-log table (exactly once); process what is there."""
-    stream = stage_orders_stream(read_stream(spark, source, "shop_orders", max_files_per_trigger))
+    """Start the orders stream into a change-log table (exactly once); process what is there.
+
+    Each micro-batch is staged like a batch export, so its first row per order
+    id in file order counts, and is appended to the change log.  The stream
+    keeps no state: a known id's later rows lose when the table is read.
+    """
+
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        write_batch(stage_orders(batch).select(*STAGED_ORDER_SCHEMA.fieldNames()), table_path, batch_id)
+
     return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: write_batch(df, table_path, batch_id))
+        read_stream(spark, source, "shop_orders", max_files_per_trigger)
+        .writeStream.foreachBatch(stage)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -110,8 +89,8 @@ def run_stage_orders(
 
 
 def read_staged_orders(spark: SparkSession, table_path: str) -> DataFrame:
-    """The maintained orders table: one row per order id, the latest upsert."""
-    return read_latest(spark, table_path, ["order_id"], STAGED_ORDER_SCHEMA)
+    """The maintained orders table: per order id, the first row of the earliest batch that had it."""
+    return read_earliest(spark, table_path, ["order_id"], STAGED_ORDER_SCHEMA)
 
 
 # Reviews: latest answered review per order ------------------------------------------

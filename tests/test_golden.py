@@ -92,7 +92,7 @@ def test_cohorts(t):
         ("u2", "o3", "2018-01", "sp", Decimal("400.00"), "unknown"),
         ("u4", "o5", "2018-03", "sp", Decimal("20.00"), "books"),
     ]
-    v10 = cohorts.customer_cohort(t, v9)
+    v10 = cohorts.customer_cohort(t, v1)
     assert rows(v10, "customer_unique_id", "n_orders", "is_repeat_purchaser") == [
         ("u1", 2, 1), ("u2", 1, 0), ("u4", 1, 0)
     ]

@@ -82,6 +82,32 @@ def test_orders_stream_keeps_first_row_in_arrival_order(spark, scratch_dir):
     assert str(got["o3"]["order_purchase_timestamp"]) == "2018-01-02 03:04:05"
 
 
+def test_orders_stream_equals_batch_staging_on_files_of_any_age(spark, scratch_dir):
+    source = oracle.data_dir("odd")
+    chunks = split_export(source, "shop_orders", 5)
+    incoming = os.path.join(scratch_dir, "incoming")
+    table, checkpoint = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "checkpoint")
+    land(chunks, incoming, 0, order=[3, 0, 4, 2, 1])
+    live_staging.run_stage_orders(spark, incoming, table, checkpoint).awaitTermination()
+    want = oracle.normalise(jobs.stage_orders(spark, source).collect())
+    assert oracle.normalise(live_staging.read_staged_orders(spark, table).collect()) == want
+    # a file that arrives later changes no known order, though it is older and sorts first
+    changed = chunks[0].set_column(2, "order_status", [["canceled"] * len(chunks[0])])
+    late = os.path.join(incoming, "a.parquet")
+    pq.write_table(changed, late)
+    os.utime(late, (time.time() - 20_000,) * 2)
+    live_staging.run_stage_orders(spark, incoming, table, checkpoint).awaitTermination()
+    assert oracle.normalise(live_staging.read_staged_orders(spark, table).collect()) == want
+
+
+def test_a_replaced_export_is_streamed_anew(spark, scratch_dir):
+    chunks = split_export(oracle.data_dir("sf0.001"), "shop_orders", 3)
+    for rows in chunks[:2]:
+        pq.write_table(rows, os.path.join(scratch_dir, "shop_orders.parquet"))
+        got = jobs.stream_stage_orders(spark, scratch_dir).collect()
+        assert oracle.normalise(got) == oracle.normalise(jobs.stage_orders(spark, scratch_dir).collect())
+
+
 def test_reviews_stream_ignores_arrival_order(spark, scratch_dir):
     source = oracle.data_dir("odd")
     chunks = split_export(source, "order_reviews", 5)
