@@ -2,7 +2,7 @@
 
 Both jobs give, once their stream is fully read, exactly the batch staging
 tables, whatever the batch boundaries and however often they are restarted:
-progress and operator state live in the checkpoint folder, and each sink
+progress and any operator state live in the checkpoint folder, and each sink
 writes change-log folders replaced per batch id, so a replayed batch never
 duplicates rows.
 """
