@@ -2,15 +2,19 @@
 
 E-mail and IP addresses, card numbers and phone numbers are found by their
 form.  Removing them isn't enough when the words around them still tell whose
-they are.  So the corpus is asked how strongly a word reveals such an entity:
-the pointwise mutual information of the two over all distinct texts, as a
-share of what knowing the entity itself would tell.  Words above a threshold
-are spans to remove as well.
+they are.  So the corpus is asked how strongly a word reveals such an
+entity: the pointwise mutual information of the two over all distinct texts,
+as a share of what knowing the entity itself would tell.  Words above a
+threshold are spans to remove as well.
+
+Most entities stand in one text only.  Counts are therefore smoothed, and the
+same is asked of what an entity has in common with others: its mail domain,
+network, card issuer or phone exchange.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaarflow.llm.joins import broadcast_if_small
@@ -30,8 +34,6 @@ TERM = "term"
 TERM_WORD = r"[\p{L}\p{M}]{3,}+"
 #: Characters on each side of an entity in which words may give it away.
 CONTEXT = 80
-#: Distinct texts that must show a word beside an entity before the two count as linked.
-MIN_TEXTS = 3
 #: The share of an entity's information that a word may reveal.
 MAX_DISCLOSURE = 0.8
 
@@ -98,57 +100,79 @@ def entities(text: Column) -> Column:
     return F.concat(*map(of, KINDS))
 
 
-def _nearby(text: Column, entity: Column) -> Column:
-    """The words beside an entity as ``(entity, word, start, end)``."""
+def _keys(entity: Column) -> Column:
+    """An entity as it is told apart from others, and what it shares with its like."""
+    kind, value = entity["kind"], F.lower(entity["value"])
+    digits = _digits(value)
+    exact = F.when(kind.isin("card", "phone"), digits).otherwise(value)
+    shared = (
+        F.when(kind == "email", F.substring_index(value, "@", -1))
+        .when(kind == "ip", F.substring_index(value, ".", 3))
+        .when(kind == "card", F.substring(digits, 1, 6))
+        .otherwise(F.substring(digits, F.lit(1), F.length(digits) - 4))
+    )
+    return F.array(F.xxhash64(kind, exact), F.xxhash64(kind, F.lit("shared"), shared))
 
-    def side(start: Column, length: Column) -> Column:
-        part = F.substring(text, start + 1, length)
-        return F.transform(
-            matches(part, TERM_WORD),
-            lambda w: F.struct(
-                F.lower(entity["value"]).alias("entity"),
-                F.lower(w["value"]).alias("word"),
-                (start + w["start"]).alias("start"),
-                (start + w["end"]).alias("end"),
-            ),
-        )
 
-    before = F.greatest(entity["start"] - CONTEXT, F.lit(0))
-    return F.concat(side(before, entity["start"] - before), side(entity["end"], F.lit(CONTEXT)))
+def _words_by_place(texts: DataFrame) -> DataFrame:
+    """``(text_hash, word, places)``: where each word of the distinct ``texts(text_hash, text)`` stands."""
+    words = F.regexp_extract_all("text", F.lit(TERM_WORD), F.lit(0))
+    pieces = F.arrays_zip(F.split("text", TERM_WORD, -1).alias("gap"), words.alias("word"))
+    running = Window.partitionBy("text_hash").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        texts.select("text_hash", F.posexplode(pieces).alias("n", "piece"))
+        .filter(F.col("piece.word").isNotNull())
+        .select("text_hash", "n", "piece.word", F.length("piece.word").alias("size"), F.length("piece.gap").alias("gap"))
+        .withColumn("end", F.sum(F.col("gap") + F.col("size")).over(running).cast("int"))
+        .groupBy("text_hash", F.lower("word").alias("word"))
+        .agg(F.collect_list(F.struct((F.col("end") - F.col("size")).alias("start"), "end")).alias("places"))
+    )
 
 
-def revealing_words(docs: DataFrame, near: DataFrame) -> DataFrame:
-    """``(entity, word)`` pairs whose disclosure is above ``MAX_DISCLOSURE``.
+def _holders(found: DataFrame) -> DataFrame:
+    """``(text_hash, entity, holders)``: the entities of each text and the number of texts that hold them.
 
-    ``near(text_hash, entity, word)`` are the words seen beside entities.
-    Words are counted over all texts of ``docs``; equal texts count once.
+    Entities that stand in the same texts have the same counts with every
+    word, so they are one here.
     """
-    pairs = materialize(
-        near.select("text_hash", "entity", "word")
+    keys = materialize(
+        found.filter(F.size("own") > 0)
+        .select("text_hash", F.explode(F.array_distinct(F.flatten(F.transform("own", _keys)))).alias("key"))
         .distinct()
-        .groupBy("entity", "word")
-        .agg(F.count(F.lit(1)).alias("together"))
-        .filter(F.col("together") >= MIN_TEXTS)
     )
-    holders = near.select("text_hash", "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("holders"))
-    wanted = broadcast_if_small(materialize(pairs.select("word").distinct()))
+    alike = keys.groupBy("key").agg(F.count(F.lit(1)).alias("holders"), F.bit_xor("text_hash").alias("texts"))
+    return (
+        keys.join(alike, "key").select("text_hash", F.xxhash64("holders", "texts").alias("entity"), "holders").distinct()
+    )
+
+
+def _spread(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """``(word, spread)``: the number of distinct texts with each word; ``copies(text_hash, n)`` are the repeated ones."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM_WORD), F.lit(0)))
-    spread = (
-        docs.filter(F.col("text").isNotNull())
-        .select(F.xxhash64("text").alias("text_hash"), F.explode(words).alias("word"))
-        .join(wanted, "word", "left_semi")
-        .distinct()
+    return (
+        docs.select("text", F.xxhash64("text").alias("text_hash"))
+        .join(broadcast_if_small(copies), "text_hash", "left")
+        .select(F.explode(words).alias("word"), (1 / F.coalesce("n", F.lit(1))).alias("part"))
         .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("spread"))
+        .agg(F.round(F.sum("part")).alias("spread"))
     )
-    texts = docs.select(F.xxhash64("text").alias("t")).distinct().agg(F.count(F.lit(1)).alias("texts"))
-    information = F.log(F.col("texts") / F.col("holders"))
-    shared = F.log(F.col("texts") * F.col("together") / (F.col("holders") * F.col("spread")))
+
+
+def revealing_words(words: DataFrame, holders: DataFrame, spread: DataFrame, texts: int) -> DataFrame:
+    """``(entity, word)`` pairs whose disclosure is above ``MAX_DISCLOSURE``.
+
+    How likely a text with the word holds the entity is smoothed by one more
+    text that holds it as likely as any of the ``texts``.
+    """
+    rate = F.col("holders") / texts
+    likely = (F.col("together") + rate) / (F.col("spread") + 1)
     return (
-        pairs.join(holders, "entity")
+        words.select("text_hash", "word")
+        .join(holders, "text_hash")
+        .groupBy("entity", "word")
+        .agg(F.count(F.lit(1)).alias("together"), F.first("holders").alias("holders"))
         .join(spread, "word")
-        .crossJoin(F.broadcast(texts))
-        .filter((information > 0) & (shared >= MAX_DISCLOSURE * information))
+        .filter((rate < 1) & (F.log(likely / rate) >= -MAX_DISCLOSURE * F.log(rate)))
         .select("entity", "word")
     )
 
@@ -163,24 +187,34 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     text = F.col("text")
     found = materialize(
         docs.select("doc_id", text, F.xxhash64("text").alias("text_hash"), entities(F.coalesce(text, F.lit(""))).alias("own"))
-        .select(
-            "doc_id",
-            "text_hash",
-            "own",
-            F.when(F.size("own") > 0, F.flatten(F.transform("own", lambda e: _nearby(text, e)))).alias("near"),
-        )
+        .select("doc_id", "text_hash", "own", F.when(F.size("own") > 0, text).alias("text"))
+    )
+    counts = materialize(found.groupBy("text_hash").agg(F.count(F.lit(1)).alias("n")))
+    holding = found.filter(F.col("text").isNotNull()).select("text_hash", "text").dropDuplicates(["text_hash"])
+    own = found.filter(F.col("text").isNotNull()).select("text_hash", "own").dropDuplicates(["text_hash"])
+    beside = F.filter(
+        "places",
+        lambda p: F.exists("own", lambda e: (p["start"] < e["end"] + CONTEXT) & (e["start"] - CONTEXT < p["end"])),
+    )
+    words = materialize(
+        _words_by_place(holding)
+        .join(own, "text_hash")
+        .select("text_hash", "word", beside.alias("places"))
+        .filter(F.size("places") > 0)
     )
-    near = found.filter(F.size("near") > 0).select("text_hash", F.inline("near"))
-    revealing = broadcast_if_small(materialize(revealing_words(docs, near)))
+    holders = broadcast_if_small(materialize(_holders(found)))
+    spread = _spread(docs, counts.filter(F.col("n") > 1))
+    revealing = broadcast_if_small(materialize(revealing_words(words, holders, spread, counts.count())))
     terms = materialize(
-        near.join(revealing, ["entity", "word"], "left_semi")
+        words.join(holders, "text_hash")
+        .join(revealing, ["entity", "word"], "left_semi")
         .groupBy("text_hash")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("terms"))
+        .agg(F.sort_array(F.flatten(F.collect_set("places"))).alias("terms"))
     )
     own = F.transform("own", lambda e: F.struct(e["kind"], e["start"], e["end"]))
     hidden = F.filter("terms", lambda t: ~F.exists("own", lambda e: (t["start"] < e["end"]) & (e["start"] < t["end"])))
     more = F.transform(hidden, lambda t: F.struct(F.lit(TERM).alias("kind"), t["start"], t["end"]))
-    return found.join(broadcast_if_small(terms), "text_hash", "left").select(
+    return found.join(terms, "text_hash", "left").select(
         "doc_id", "text_hash", F.when(F.col("terms").isNull(), own).otherwise(F.concat(own, more)).alias("spans")
     )
 

@@ -66,3 +66,20 @@ def test_words_that_give_an_entity_away(spark):
     hidden = docs.filter("doc_id = 301").join(found, "doc_id").select(pd_.redact(docs["text"], found["spans"])).first()[0]
     assert "[term]" in hidden and "[email]" in hidden and "zeb" not in hidden.lower() and hidden.startswith(rows[201][1][:20])
     assert pd_.find_personal_data(docs.limit(0)).count() == 0
+
+
+def terms_of(spark, rows):
+    found = pd_.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = dict(rows)
+    return {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans if s.kind == "term"] for r in found.collect()}
+
+
+def test_words_that_give_a_unique_entity_away(spark):
+    rnd = random.Random(3)
+    prose = lambda n: " ".join(rnd.choices(["river", "stone", "green", "house", "under", "evening", "quiet"], k=n))
+    rows = [(i, prose(40)) for i in range(300)]
+    rows.append((500, f"{prose(30)} call Zebulon +1 (499) 555-0100 {prose(30)}"))
+    rows += [(600 + i, f"{prose(30)} Quux p{i}@quuxcorp.example {prose(30)}") for i in range(12)]
+    found = terms_of(spark, rows)
+    for i, _ in rows:
+        assert found[i] == (["call", "Zebulon"] if i == 500 else ["Quux"] if i >= 600 else []), i
