@@ -1,11 +1,12 @@
 """Find personal data and the words that give it away.
 
 E-mail and IP addresses, card numbers and phone numbers are found by their
-form.  Removing them isn't enough when the words around them still tell whose
-they are.  So the corpus is asked how strongly a word reveals such an
+form.  Removing them isn't enough when the other words of the text still tell
+whose they are.  So the corpus is asked how strongly a word reveals such an
 entity: the pointwise mutual information of the two over all distinct texts,
 as a share of what knowing the entity itself would tell.  Words above a
-threshold are spans to remove as well.
+threshold are spans to remove as well, wherever they stand in a text that
+holds the entity.
 
 Most entities stand in one text only.  Counts are therefore smoothed, and the
 same is asked of what an entity has in common with others: its mail domain,
@@ -32,8 +33,6 @@ KINDS = {
 }
 TERM = "term"
 TERM_WORD = r"[\p{L}\p{M}]{3,}+"
-#: Characters on each side of an entity in which words may give it away.
-CONTEXT = 80
 #: The share of an entity's information that a word may reveal.
 MAX_DISCLOSURE = 0.8
 
@@ -191,17 +190,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     )
     counts = materialize(found.groupBy("text_hash").agg(F.count(F.lit(1)).alias("n")))
     holding = found.filter(F.col("text").isNotNull()).select("text_hash", "text").dropDuplicates(["text_hash"])
-    own = found.filter(F.col("text").isNotNull()).select("text_hash", "own").dropDuplicates(["text_hash"])
-    beside = F.filter(
-        "places",
-        lambda p: F.exists("own", lambda e: (p["start"] < e["end"] + CONTEXT) & (e["start"] - CONTEXT < p["end"])),
-    )
-    words = materialize(
-        _words_by_place(holding)
-        .join(own, "text_hash")
-        .select("text_hash", "word", beside.alias("places"))
-        .filter(F.size("places") > 0)
-    )
+    words = materialize(_words_by_place(holding))
     holders = broadcast_if_small(materialize(_holders(found)))
     spread = _spread(docs, counts.filter(F.col("n") > 1))
     revealing = broadcast_if_small(materialize(revealing_words(words, holders, spread, counts.count())))

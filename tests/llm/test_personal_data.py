@@ -83,3 +83,11 @@ def test_words_that_give_a_unique_entity_away(spark):
     found = terms_of(spark, rows)
     for i, _ in rows:
         assert found[i] == (["call", "Zebulon"] if i == 500 else ["Quux"] if i >= 600 else []), i
+
+
+def test_revealing_words_count_wherever_they_stand(spark):
+    rnd = random.Random(4)
+    prose = lambda n: " ".join(rnd.choices(["river", "stone", "green", "house", "under", "evening", "quiet"], k=n))
+    rows = [(i, prose(40)) for i in range(300)]
+    rows.append((500, f"Zebulon {prose(60)} +1 (499) 555-0100 😀 {prose(60)} zebulon"))
+    assert terms_of(spark, rows) == {i: ["Zebulon", "zebulon"] if i == 500 else [] for i, _ in rows}
