@@ -1,12 +1,16 @@
-"""Drop lines that are boilerplate: their template recurs across documents.
+"""Drop sentences that are boilerplate: their template recurs across documents.
 
-A fixed-depth tree sorts lines by their number of words and then by their
-leading words, with numbers generalised.  Within a leaf, a word that enough
-documents have at the same place is part of the template and any other is a
-variable field.  A line whose words are mostly template recurs and goes.
+A fixed-depth tree sorts the sentences of each line by their number of words
+and then by their leading words, with numbers generalised.  Within a leaf, a
+word that enough documents have at the same place is part of the template and
+any other is a variable field.  A sentence whose words are mostly template
+recurs and goes; a line goes with its last sentence.
+
+A short sentence recurs by chance.  It goes where it recurs together with its
+neighbour in the line.
 
 Copies of a document have all their lines in common, but those aren't
-boilerplate.  A document that would lose more than half its words is
+boilerplate.  A document that would lose more than half its text is
 therefore left whole; finding copies is the work of near-duplicate removal.
 """
 
@@ -18,15 +22,17 @@ from pyspark.sql import functions as F
 from bazaarflow.llm.joins import broadcast_if_small
 from bazaarflow.sources.warehouse import materialize
 
+#: Where one sentence of a line ends and the next begins.
+SENTENCE_END = "(?<=[.!?]) "
 #: Leading words that lead to a leaf.
 DEPTH = 3
 #: Documents that must share a word at its place.
 MIN_DOCUMENTS = 3
-#: The share of a line's words that must be template.
+#: The share of a sentence's words that must be template.
 MIN_TEMPLATE = 0.8
-#: Shorter lines recur by chance.
+#: Shorter sentences recur by chance.
 MIN_WORDS = 5
-#: The share of a document's words that may go.
+#: The share of a document's text that may go.
 MAX_LOSS = 0.5
 
 
@@ -38,79 +44,104 @@ def _words(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
-def _leaf(line: Column) -> Column:
-    """The leaf of a generalised line; words end at single spaces."""
-    return F.xxhash64(_words(line), F.substring_index(line, " ", DEPTH))
+def _place(line: Column, at: Column) -> Column:
+    """A sentence's place in its document as one number."""
+    return F.shiftleft(line.cast("long"), 32) + at
+
+
+def _sentences(text: Column) -> Column:
+    """A text's generalised sentences as ``(place, size, short, body)``; short ones have their neighbour in the body."""
+
+    def of_line(parts: Column, line: Column) -> Column:
+        def sentence(part: Column, at: Column) -> Column:
+            short = _words(part) < MIN_WORDS
+            before, after = F.get(parts, at - 1), F.get(parts, F.when(at == 0, 1))
+            body = F.when(short, F.concat_ws(" ", before, part, after)).otherwise(part)
+            size = F.length(part) + 1
+            return F.struct(_place(line, at).alias("place"), size.alias("size"), short.alias("short"), body.alias("body"))
+
+        return F.transform(parts, sentence)
+
+    lines = F.transform(F.split(_general(text), "\n"), lambda line: F.split(line, SENTENCE_END))
+    return F.filter(F.flatten(F.transform(lines, of_line)), lambda s: _words(s["body"]) >= MIN_WORDS)
+
+
+def _leaf(sentence: Column) -> Column:
+    """The leaf of a sentence; words end at single spaces.  Short ones share a leaf only with their equals."""
+    body = sentence["body"]
+    start = F.when(sentence["short"], body).otherwise(F.substring_index(body, " ", DEPTH))
+    return F.xxhash64(sentence["short"], _words(body), start)
 
 
 def _document() -> Column:
-    return F.xxhash64("doc_id", "text").alias("_doc")
+    return F.xxhash64("text").alias("_doc")
+
+
+def _templates(contents: DataFrame, min_documents: int) -> DataFrame:
+    """``(content)``: the ``contents(content, leaf, words, n)`` that are mostly template."""
+    placed = contents.select("content", "leaf", "n", F.posexplode("words").alias("at", "word"))
+    constant = materialize(
+        placed.groupBy("leaf", "at", "word").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_documents).drop("n")
+    )
+    return materialize(
+        placed.join(broadcast_if_small(constant), ["leaf", "at", "word"], "left_semi")
+        .groupBy("content")
+        .agg(F.count(F.lit(1)).alias("fixed"))
+        .join(contents.select("content", F.size("words").alias("size")), "content")
+        .filter(F.col("fixed") >= MIN_TEMPLATE * F.col("size"))
+        .select("content")
+    )
 
 
-def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """``(_doc, line, words)``: the lines to drop, by a hash of ``doc_id`` and text and by number from 0."""
-    lines = F.split(_general(F.col("text")), "\n")
-    long_ = F.filter(lines, lambda x: _words(x) >= MIN_WORDS)
+def recurring_sentences(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """``(_doc, place, size)``: the sentences to drop, by a hash of the text and by place, with their characters."""
+    sentences = _sentences(F.col("text"))
     leaves = materialize(
-        docs.select(F.explode(F.array_distinct(F.transform(long_, _leaf))).alias("leaf"))
+        docs.select(F.explode(F.array_distinct(F.transform(sentences, _leaf))).alias("leaf"))
         .groupBy("leaf")
         .agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") >= min_documents)
         .select("leaf")
     )
+    hashed = F.transform(F.split("s.body", " "), lambda w: F.hash(w))
     found = materialize(
-        docs.select(_document(), F.posexplode(lines).alias("line", "body"))
-        .filter(_words(F.col("body")) >= MIN_WORDS)
-        .withColumn("leaf", _leaf(F.col("body")))
+        docs.select(_document(), F.explode(sentences).alias("s"))
+        .withColumn("leaf", _leaf(F.col("s")))
         .join(broadcast_if_small(leaves), "leaf", "left_semi")
-        .select("_doc", "line", "leaf", F.transform(F.split("body", " "), lambda w: F.hash(w)).alias("words"))
+        .select("_doc", "s.place", "s.size", "leaf", F.when(F.col("s.short"), F.array(F.hash("s.body"))).otherwise(hashed).alias("words"))
+        .withColumn("content", F.xxhash64("leaf", "words"))
     )
     contents = materialize(
-        found.select("_doc", "leaf", "words", F.xxhash64("leaf", "words").alias("content"))
-        .groupBy("_doc", "content")
+        found.groupBy("_doc", "content")
         .agg(F.first("leaf").alias("leaf"), F.first("words").alias("words"))
         .groupBy("content")
         .agg(F.first("leaf").alias("leaf"), F.first("words").alias("words"), F.count(F.lit(1)).alias("n"))
     )
-    placed = contents.select("content", "leaf", "n", F.posexplode("words").alias("place", "word"))
-    constant = materialize(
-        placed.groupBy("leaf", "place", "word").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_documents).drop("n")
-    )
-    templates = materialize(
-        placed.join(broadcast_if_small(constant), ["leaf", "place", "word"], "left_semi")
-        .groupBy("content")
-        .agg(F.count(F.lit(1)).alias("fixed"))
-        .join(contents.select("content", F.size("words").alias("size")), "content")
-        .filter(F.col("fixed") >= MIN_TEMPLATE * F.col("size"))
-        .select("content")
-    )
-    return (
-        found.withColumn("content", F.xxhash64("leaf", "words"))
-        .join(broadcast_if_small(templates), "content", "left_semi")
-        .select("_doc", "line", F.size("words").alias("words"))
-    )
+    templates = _templates(contents, min_documents)
+    return found.join(broadcast_if_small(templates), "content", "left_semi").select("_doc", "place", "size").distinct()
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """``docs(doc_id, text, ...)`` without the lines whose template recurs in ``min_documents``.
+    """``docs(doc_id, text, ...)`` without the sentences whose template recurs in ``min_documents``.
 
     All rows and columns stay, only ``text`` changes.  NULL and empty texts
-    stay as they are.  Rows equal in ``doc_id`` and text count as one document
-    and change alike; a missing ``doc_id`` is a value like any other.
+    stay as they are.  Rows equal in text count as one document and change
+    alike.
     """
     dropped = materialize(
-        recurring_lines(docs, min_documents)
-        .dropDuplicates(["_doc", "line"])
+        recurring_sentences(docs, min_documents)
         .groupBy("_doc")
-        .agg(F.collect_list("line").alias("_lines"), F.sum("words").alias("_lost"))
+        .agg(F.collect_list("place").alias("_places"), F.sum("size").alias("_lost"))
     )
     text = docs["text"]
-    kept = F.array_join(
-        F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("_lines", i)), "\n"
-    )
-    whole = F.regexp_count(text, F.lit("[^ \n]+"))
+
+    def left(line: Column, n: Column) -> Column:
+        return F.filter(F.split(line, SENTENCE_END), lambda s, at: ~F.array_contains("_places", _place(n, at)))
+
+    lines = F.filter(F.transform(F.split(text, "\n"), left), lambda parts: F.size(parts) > 0)
+    kept = F.array_join(F.transform(lines, lambda parts: F.array_join(parts, " ")), "\n")
     keyed = docs.select("*", _document())
-    loses = F.col("_lines").isNotNull() & (F.col("_lost") <= MAX_LOSS * whole)
+    loses = F.col("_places").isNotNull() & (F.col("_lost") <= MAX_LOSS * F.length(text))
     return keyed.join(broadcast_if_small(dropped), "_doc", "left").select(
         *(F.when(loses, kept).otherwise(text).alias("text") if c == "text" else keyed[c] for c in docs.columns)
     )

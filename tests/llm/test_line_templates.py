@@ -37,3 +37,21 @@ def test_boilerplate_goes_and_prose_stays(spark):
     assert all(texts[1000 + i] == [copy] for i in range(5))
     assert [texts[i] for i in (2000, 2001, 2002, None)] == [[None], [""], ["\n" * 5000], ["short\nline"]]
     assert drop_recurring_lines(docs.limit(0)).count() == 0
+
+
+def prose(rnd, sentences):
+    word = lambda: "".join(rnd.choices("abcdefgh", k=rnd.randint(3, 8)))
+    return [" ".join(word() for _ in range(rnd.randint(6, 15))) + "." for _ in range(sentences)]
+
+
+def texts_left(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    return [r.text for r in drop_recurring_lines(docs).orderBy("doc_id").collect()]
+
+
+def test_passage_inside_a_line_goes(spark):
+    rnd = random.Random(5)
+    passage = " ".join([*prose(rnd, 2), "So it is.", *prose(rnd, 2)])
+    own = [[" ".join(prose(rnd, 6)), " ".join(prose(rnd, 6)), prose(rnd, 1)[0]] for _ in range(40)]
+    given = [f"{a} {passage} {b}\n{c}" if i < 4 else f"{a} {b}\n{c}" for i, (a, b, c) in enumerate(own)]
+    assert texts_left(spark, given) == [f"{a} {b}\n{c}" for a, b, c in own]
