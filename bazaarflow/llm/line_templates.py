@@ -10,8 +10,9 @@ A short sentence recurs by chance.  It goes where it recurs together with its
 neighbour in the line.
 
 Copies of a document have all their lines in common, but those aren't
-boilerplate.  A document that would lose more than half its text is
-therefore left whole; finding copies is the work of near-duplicate removal.
+boilerplate.  Documents that consist almost wholly of recurring sentences may
+be copies of each other, so together they count as one document.  What still
+recurs goes from them too, whatever share of their text it is.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ MIN_DOCUMENTS = 3
 MIN_TEMPLATE = 0.8
 #: Shorter sentences recur by chance.
 MIN_WORDS = 5
-#: The share of a document's text that may go.
-MAX_LOSS = 0.5
+#: The share of recurring text from which a document may be a copy.
+MIN_COPIED = 0.8
 
 
 def _general(text: Column) -> Column:
@@ -77,11 +78,25 @@ def _document() -> Column:
     return F.xxhash64("text").alias("_doc")
 
 
-def _templates(contents: DataFrame, min_documents: int) -> DataFrame:
-    """``(content)``: the ``contents(content, leaf, words, n)`` that are mostly template."""
-    placed = contents.select("content", "leaf", "n", F.posexplode("words").alias("at", "word"))
+def _templates(seen: DataFrame, min_documents: int) -> DataFrame:
+    """``(content)``: what is mostly template among ``seen(_doc, content, leaf, words, copied)``.
+
+    All documents that are ``copied`` count as one.
+    """
+    contents = materialize(
+        seen.groupBy("content").agg(
+            F.first("leaf").alias("leaf"),
+            F.first("words").alias("words"),
+            F.count_if(~F.col("copied")).alias("n"),
+            F.max(F.col("copied").cast("int")).alias("copies"),
+        )
+    )
+    placed = contents.select("content", "leaf", "n", "copies", F.posexplode("words").alias("at", "word"))
     constant = materialize(
-        placed.groupBy("leaf", "at", "word").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_documents).drop("n")
+        placed.groupBy("leaf", "at", "word")
+        .agg((F.sum("n") + F.max("copies")).alias("n"))
+        .filter(F.col("n") >= min_documents)
+        .drop("n")
     )
     return materialize(
         placed.join(broadcast_if_small(constant), ["leaf", "at", "word"], "left_semi")
@@ -94,7 +109,7 @@ def _templates(contents: DataFrame, min_documents: int) -> DataFrame:
 
 
 def recurring_sentences(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """``(_doc, place, size)``: the sentences to drop, by a hash of the text and by place, with their characters."""
+    """``(_doc, place)``: the sentences to drop, by a hash of the text and by place."""
     sentences = _sentences(F.col("text"))
     leaves = materialize(
         docs.select(F.explode(F.array_distinct(F.transform(sentences, _leaf))).alias("leaf"))
@@ -105,20 +120,27 @@ def recurring_sentences(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     )
     hashed = F.transform(F.split("s.body", " "), lambda w: F.hash(w))
     found = materialize(
-        docs.select(_document(), F.explode(sentences).alias("s"))
+        docs.select(_document(), F.length("text").alias("length"), F.explode(sentences).alias("s"))
         .withColumn("leaf", _leaf(F.col("s")))
         .join(broadcast_if_small(leaves), "leaf", "left_semi")
-        .select("_doc", "s.place", "s.size", "leaf", F.when(F.col("s.short"), F.array(F.hash("s.body"))).otherwise(hashed).alias("words"))
+        .withColumn("words", F.when(F.col("s.short"), F.array(F.hash("s.body"))).otherwise(hashed))
+        .select("_doc", "length", "s.place", "s.size", "leaf", "words")
         .withColumn("content", F.xxhash64("leaf", "words"))
     )
-    contents = materialize(
-        found.groupBy("_doc", "content")
-        .agg(F.first("leaf").alias("leaf"), F.first("words").alias("words"))
-        .groupBy("content")
-        .agg(F.first("leaf").alias("leaf"), F.first("words").alias("words"), F.count(F.lit(1)).alias("n"))
+    seen = materialize(
+        found.groupBy("_doc", "content").agg(F.first("leaf").alias("leaf"), F.first("words").alias("words"))
+    )
+    recurring = broadcast_if_small(_templates(seen.withColumn("copied", F.lit(False)), min_documents))
+    places = found.join(recurring, "content", "left_semi").select("_doc", "place", "size", "length").distinct()
+    copies = materialize(
+        places.groupBy("_doc", "length")
+        .agg(F.sum("size").alias("size"))
+        .filter(F.col("size") >= MIN_COPIED * F.col("length"))
+        .select("_doc", F.lit(True).alias("copied"))
     )
-    templates = _templates(contents, min_documents)
-    return found.join(broadcast_if_small(templates), "content", "left_semi").select("_doc", "place", "size").distinct()
+    marked = seen.join(broadcast_if_small(copies), "_doc", "left").withColumn("copied", F.coalesce("copied", F.lit(False)))
+    templates = _templates(marked, min_documents)
+    return found.join(broadcast_if_small(templates), "content", "left_semi").select("_doc", "place").distinct()
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -129,9 +151,7 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     alike.
     """
     dropped = materialize(
-        recurring_sentences(docs, min_documents)
-        .groupBy("_doc")
-        .agg(F.collect_list("place").alias("_places"), F.sum("size").alias("_lost"))
+        recurring_sentences(docs, min_documents).groupBy("_doc").agg(F.collect_list("place").alias("_places"))
     )
     text = docs["text"]
 
@@ -141,7 +161,7 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     lines = F.filter(F.transform(F.split(text, "\n"), left), lambda parts: F.size(parts) > 0)
     kept = F.array_join(F.transform(lines, lambda parts: F.array_join(parts, " ")), "\n")
     keyed = docs.select("*", _document())
-    loses = F.col("_places").isNotNull() & (F.col("_lost") <= MAX_LOSS * F.length(text))
+    loses = F.col("_places").isNotNull()
     return keyed.join(broadcast_if_small(dropped), "_doc", "left").select(
         *(F.when(loses, kept).otherwise(text).alias("text") if c == "text" else keyed[c] for c in docs.columns)
     )

@@ -55,3 +55,14 @@ def test_passage_inside_a_line_goes(spark):
     own = [[" ".join(prose(rnd, 6)), " ".join(prose(rnd, 6)), prose(rnd, 1)[0]] for _ in range(40)]
     given = [f"{a} {passage} {b}\n{c}" if i < 4 else f"{a} {b}\n{c}" for i, (a, b, c) in enumerate(own)]
     assert texts_left(spark, given) == [f"{a} {b}\n{c}" for a, b, c in own]
+
+
+def test_boilerplate_goes_from_short_pages_and_copies(spark):
+    rnd = random.Random(6)
+    notice = "\n".join(prose(rnd, 3))
+    own = ["\n".join(prose(rnd, 14)) for _ in range(30)]
+    page = prose(rnd, 1)[0]
+    copy = "\n".join(prose(rnd, 9))
+    copies = [f"{copy}\n{last}" for last in prose(rnd, 5)]
+    given = [f"{notice}\n{x}" for x in [*own, page, *copies]]
+    assert texts_left(spark, given) == [*own, page, *copies]
