@@ -7,7 +7,8 @@ any other is a variable field.  A sentence whose words are mostly template
 recurs and goes; a line goes with its last sentence.
 
 A short sentence recurs by chance.  It goes where it recurs together with its
-neighbour in the line.
+neighbour in the line.  If the two are short as well, more documents must have
+them.  A line of a single word stays.
 
 Copies of a document have all their lines in common, but those aren't
 boilerplate.  Documents that consist almost wholly of recurring sentences may
@@ -17,6 +18,8 @@ recurs goes from them too, whatever share of their text it is.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +36,8 @@ MIN_DOCUMENTS = 3
 MIN_TEMPLATE = 0.8
 #: Shorter sentences recur by chance.
 MIN_WORDS = 5
+#: The share of all documents that must have a short sentence whose neighbours are short too.
+MIN_SHARE = 0.001
 #: The share of recurring text from which a document may be a copy.
 MIN_COPIED = 0.8
 
@@ -64,7 +69,7 @@ def _sentences(text: Column) -> Column:
         return F.transform(parts, sentence)
 
     lines = F.transform(F.split(_general(text), "\n"), lambda line: F.split(line, SENTENCE_END))
-    return F.filter(F.flatten(F.transform(lines, of_line)), lambda s: _words(s["body"]) >= MIN_WORDS)
+    return F.filter(F.flatten(F.transform(lines, of_line)), lambda s: _words(F.trim(s["body"])) > 1)
 
 
 def _leaf(sentence: Column) -> Column:
@@ -78,25 +83,26 @@ def _document() -> Column:
     return F.xxhash64("text").alias("_doc")
 
 
-def _templates(seen: DataFrame, min_documents: int) -> DataFrame:
-    """``(content)``: what is mostly template among ``seen(_doc, content, leaf, words, copied)``.
+def _templates(seen: DataFrame) -> DataFrame:
+    """``(content)``: what is mostly template among ``seen(_doc, content, leaf, least, words, copied)``.
 
-    All documents that are ``copied`` count as one.
+    A template word needs ``least`` documents.  All that are ``copied`` count as one.
     """
     contents = materialize(
         seen.groupBy("content").agg(
             F.first("leaf").alias("leaf"),
+            F.first("least").alias("least"),
             F.first("words").alias("words"),
             F.count_if(~F.col("copied")).alias("n"),
             F.max(F.col("copied").cast("int")).alias("copies"),
         )
     )
-    placed = contents.select("content", "leaf", "n", "copies", F.posexplode("words").alias("at", "word"))
+    placed = contents.select("content", "leaf", "least", "n", "copies", F.posexplode("words").alias("at", "word"))
     constant = materialize(
         placed.groupBy("leaf", "at", "word")
-        .agg((F.sum("n") + F.max("copies")).alias("n"))
-        .filter(F.col("n") >= min_documents)
-        .drop("n")
+        .agg((F.sum("n") + F.max("copies")).alias("n"), F.first("least").alias("least"))
+        .filter(F.col("n") >= F.col("least"))
+        .drop("n", "least")
     )
     return materialize(
         placed.join(broadcast_if_small(constant), ["leaf", "at", "word"], "left_semi")
@@ -111,26 +117,34 @@ def _templates(seen: DataFrame, min_documents: int) -> DataFrame:
 def recurring_sentences(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``(_doc, place)``: the sentences to drop, by a hash of the text and by place."""
     sentences = _sentences(F.col("text"))
+    least_short = max(2 * min_documents, ceil(MIN_SHARE * docs.count()))
+
+    def filed(s: Column) -> Column:
+        least = F.when(_words(s["body"]) < MIN_WORDS, least_short).otherwise(min_documents)
+        return F.struct(_leaf(s).alias("leaf"), least.alias("least"))
+
     leaves = materialize(
-        docs.select(F.explode(F.array_distinct(F.transform(sentences, _leaf))).alias("leaf"))
-        .groupBy("leaf")
+        docs.select(F.inline(F.array_distinct(F.transform(sentences, filed))))
+        .groupBy("leaf", "least")
         .agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") >= min_documents)
-        .select("leaf")
+        .filter(F.col("n") >= F.col("least"))
+        .select("leaf", "least")
     )
     hashed = F.transform(F.split("s.body", " "), lambda w: F.hash(w))
     found = materialize(
         docs.select(_document(), F.length("text").alias("length"), F.explode(sentences).alias("s"))
         .withColumn("leaf", _leaf(F.col("s")))
-        .join(broadcast_if_small(leaves), "leaf", "left_semi")
+        .join(broadcast_if_small(leaves), "leaf")
         .withColumn("words", F.when(F.col("s.short"), F.array(F.hash("s.body"))).otherwise(hashed))
-        .select("_doc", "length", "s.place", "s.size", "leaf", "words")
+        .select("_doc", "length", "s.place", "s.size", "leaf", "least", "words")
         .withColumn("content", F.xxhash64("leaf", "words"))
     )
     seen = materialize(
-        found.groupBy("_doc", "content").agg(F.first("leaf").alias("leaf"), F.first("words").alias("words"))
+        found.groupBy("_doc", "content").agg(
+            F.first("leaf").alias("leaf"), F.first("least").alias("least"), F.first("words").alias("words")
+        )
     )
-    recurring = broadcast_if_small(_templates(seen.withColumn("copied", F.lit(False)), min_documents))
+    recurring = broadcast_if_small(_templates(seen.withColumn("copied", F.lit(False))))
     places = found.join(recurring, "content", "left_semi").select("_doc", "place", "size", "length").distinct()
     copies = materialize(
         places.groupBy("_doc", "length")
@@ -139,14 +153,14 @@ def recurring_sentences(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
         .select("_doc", F.lit(True).alias("copied"))
     )
     marked = seen.join(broadcast_if_small(copies), "_doc", "left").withColumn("copied", F.coalesce("copied", F.lit(False)))
-    templates = _templates(marked, min_documents)
+    templates = _templates(marked)
     return found.join(broadcast_if_small(templates), "content", "left_semi").select("_doc", "place").distinct()
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``docs(doc_id, text, ...)`` without the sentences whose template recurs in ``min_documents``.
 
-    All rows and columns stay, only ``text`` changes.  NULL and empty texts
+    Short sentences need more.  All rows and columns stay, only ``text`` changes.  NULL and empty texts
     stay as they are.  Rows equal in text count as one document and change
     alike.
     """

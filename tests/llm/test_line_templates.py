@@ -66,3 +66,13 @@ def test_boilerplate_goes_from_short_pages_and_copies(spark):
     copies = [f"{copy}\n{last}" for last in prose(rnd, 5)]
     given = [f"{notice}\n{x}" for x in [*own, page, *copies]]
     assert texts_left(spark, given) == [*own, page, *copies]
+
+
+def test_short_lines_of_many_documents_go(spark):
+    rnd = random.Random(7)
+    own = ["\n".join(prose(rnd, 8)) for _ in range(40)]
+    given = [f"Home | News\n{x}\nAll rights reserved." if i < 20 else x for i, x in enumerate(own)]
+    given[30] += "\nSo it goes."
+    given[31] += "\nSo it goes."
+    given[32] += "\nSo it goes."
+    assert texts_left(spark, given) == own[:20] + given[20:]
