@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarflow.llm import licenses, personal_data
+from bazaarflow.llm.fill_in_middle import fill_in_middle, restored
+from bazaarflow.llm.filter_audit import audit_filters
 from bazaarflow.llm.line_templates import drop_recurring_lines
 from bazaarflow.llm.mixing import mix_sources
 from bazaarflow.llm.near_duplicates import near_duplicate_groups
@@ -111,3 +113,23 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "old_shard",
     )
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each of five quality filters removes per language, under every order of applying them."""
+    labels = spark.read.parquet(f"{source_dir.rstrip('/')}/labels.parquet")
+    return audit_filters(documents(spark, source_dir), labels)
+
+
+def middle_last_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each document is rearranged for learning to fill in a middle, with checksums of the result and of its undoing."""
+    moved = fill_in_middle(documents(spark, source_dir))
+    return moved.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
