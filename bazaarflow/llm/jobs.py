@@ -15,6 +15,7 @@ from bazaarflow.llm.packing import pack_documents
 from bazaarflow.llm.quality_rules import judge_documents
 from bazaarflow.llm.quality_scores import score_documents
 from bazaarflow.llm.resharding import shard_places
+from bazaarflow.llm.similar_sets import similar_documents
 
 #: Shards that the corpus is stored in.
 SHARDS = 24
@@ -133,3 +134,8 @@ def middle_last_documents(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def similarity_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's distinct 3-word shingles, its group of similar documents and how many it is linked to."""
+    return similar_documents(documents(spark, source_dir))
