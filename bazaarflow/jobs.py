@@ -10,9 +10,25 @@ and return a DataFrame over what they stored.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaarflow.plans import cohorts, funnel, geo, payments, pipeline, quality, revenue, sellers, service, stats
+from bazaarflow.plans import (
+    adhoc,
+    cohorts,
+    funnel,
+    geo,
+    payments,
+    pipeline,
+    quality,
+    revenue,
+    reviews,
+    sellers,
+    service,
+    stats,
+)
 from bazaarflow.plans.model import STAGED_TABLES, Staged
 from bazaarflow.sources.exports import RAW_TABLES, Exports, export_path, file_version, read_export_columns
 from bazaarflow.sources.warehouse import job_root, read_table, write_table
@@ -57,6 +73,16 @@ def rebuild_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.rebuild(spark, source_dir, job_root(spark, "rebuild_warehouse", source_dir))
 
 
+def run_sql(
+    spark: SparkSession, source_dir: str, query: str = adhoc.SELLERS_BY_STATE, args: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Any SQL over the staged tables (``stg_``) and views (``v_``); by default, sellers per state and quadrant.
+
+    ``args`` fill the query's ``:name`` markers, always as values.
+    """
+    return adhoc.run_sql(spark, _staged(spark, source_dir), query, args)
+
+
 # Staging ---------------------------------------------------------------------------
 
 
@@ -103,8 +129,8 @@ def monthly_revenue_by_category(spark: SparkSession, source_dir: str) -> DataFra
     return revenue.monthly_revenue_by_category(order_revenue(spark, source_dir))
 
 
-def monthly_revenue_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    return revenue.monthly_revenue_by_region(order_revenue(spark, source_dir))
+def monthly_revenue_by_region(spark: SparkSession, source_dir: str, states: Sequence[str] | None = None) -> DataFrame:
+    return revenue.monthly_revenue_by_region(order_revenue(spark, source_dir), states)
 
 
 def regional_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -123,16 +149,16 @@ def category_movers(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue.category_movers(category_growth(spark, source_dir))
 
 
-def regions_by_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    return revenue.regions_by_volume(regional_analysis(spark, source_dir))
+def regions_by_volume(spark: SparkSession, source_dir: str, min_orders: int = 0) -> DataFrame:
+    return revenue.regions_by_volume(regional_analysis(spark, source_dir), min_orders)
 
 
 def costliest_regions(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue.costliest_regions(regional_analysis(spark, source_dir))
 
 
-def revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return revenue.revenue_trend(monthly_revenue_by_category(spark, source_dir))
+def revenue_trend(spark: SparkSession, source_dir: str, categories: Sequence[str] | None = None) -> DataFrame:
+    return revenue.revenue_trend(monthly_revenue_by_category(spark, source_dir), categories)
 
 
 def category_values(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -162,12 +188,12 @@ def quadrant_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return sellers.quadrant_profile(seller_performance(spark, source_dir))
 
 
-def seller_revenue_tier(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sellers.seller_revenue_tier(seller_performance(spark, source_dir))
+def seller_revenue_tier(spark: SparkSession, source_dir: str, percentile: float = 0) -> DataFrame:
+    return sellers.seller_revenue_tier(seller_performance(spark, source_dir), percentile)
 
 
-def seller_tier_quadrant_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sellers.seller_tier_quadrant_counts(seller_performance(spark, source_dir))
+def seller_tier_quadrant_counts(spark: SparkSession, source_dir: str, percentile: float = 0) -> DataFrame:
+    return sellers.seller_tier_quadrant_counts(seller_performance(spark, source_dir), percentile)
 
 
 def approx_seller_revenue_tier(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -178,8 +204,8 @@ def delivery_delay_vs_review(spark: SparkSession, source_dir: str) -> DataFrame:
     return sellers.delivery_delay_vs_review(_staged(spark, source_dir))
 
 
-def delay_vs_review_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sellers.delay_vs_review_by_region(_staged(spark, source_dir))
+def delay_vs_review_by_region(spark: SparkSession, source_dir: str, states: Sequence[str] | None = None) -> DataFrame:
+    return sellers.delay_vs_review_by_region(_staged(spark, source_dir), states)
 
 
 # Funnel ----------------------------------------------------------------------------
@@ -210,8 +236,8 @@ def funnel_summary_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return funnel.funnel_summary_by_month(_funnel(spark, source_dir))
 
 
-def funnel_stage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return funnel.funnel_stage_counts(_funnel(spark, source_dir))
+def funnel_stage_counts(spark: SparkSession, source_dir: str, category: str | None = None) -> DataFrame:
+    return funnel.funnel_stage_counts(_funnel(spark, source_dir), category)
 
 
 def category_funnel_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -323,6 +349,27 @@ def state_pair_freight(spark: SparkSession, source_dir: str) -> DataFrame:
     return service.state_pair_freight(_staged(spark, source_dir))
 
 
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order, what its lines cost against what was paid."""
+    raw = Exports(spark, source_dir)
+    return payments.payment_reconciliation(raw["order_items"], raw["order_payments"], Staged.from_raw(raw))
+
+
+def second_order_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of people who have bought again within so many days of their first order."""
+    return cohorts.second_order_curve(_staged(spark, source_dir))
+
+
+def review_comment_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of review comments with the scores and late deliveries that go with them."""
+    return reviews.review_comment_words(_staged(spark, source_dir))
+
+
+def review_score_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What moves review scores most: delay, delivery time, value, freight or size of the order."""
+    return reviews.review_score_drivers(_staged(spark, source_dir))
+
+
 # Experiments and regression ----------------------------------------------------------
 
 
@@ -330,38 +377,57 @@ def matched_state_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     return stats.matched_state_pairs(regional_analysis(spark, source_dir))
 
 
-def _best_pair(t: Staged) -> DataFrame:
-    return stats.best_pair(revenue.regional_analysis(t))
+def _pair(spark: SparkSession, t: Staged, control: str | None, treatment: str | None) -> DataFrame:
+    """The named pair of states, or the best-matched one."""
+    if control is None and treatment is None:
+        return stats.best_pair(revenue.regional_analysis(t))
+    if control is None or treatment is None:
+        raise ValueError("name both control and treatment, or neither")
+    return stats.pair_frame(spark, control, treatment)
 
 
-def experiment_sample(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The sample of the best-matched state pair."""
+def experiment_sample(
+    spark: SparkSession, source_dir: str, control: str | None = None, treatment: str | None = None
+) -> DataFrame:
+    """The sample of a pair of states, by default the best-matched one."""
     t = _staged(spark, source_dir)
-    return stats.experiment_sample(t, _best_pair(t))
+    return stats.experiment_sample(t, _pair(spark, t, control, treatment))
 
 
-def welch_t_test(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Delivery days, best-matched pair."""
+def welch_t_test(
+    spark: SparkSession,
+    source_dir: str,
+    control: str | None = None,
+    treatment: str | None = None,
+    metric: str = "delivery_days",
+) -> DataFrame:
+    """A metric of a pair of states, by default the best-matched one."""
     t = _staged(spark, source_dir)
-    return stats.welch_t_test(t, _best_pair(t))
+    return stats.welch_t_test(t, _pair(spark, t, control, treatment), metric)
 
 
-def mean_difference_ci(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Delivery days, best-matched pair."""
+def mean_difference_ci(
+    spark: SparkSession,
+    source_dir: str,
+    control: str | None = None,
+    treatment: str | None = None,
+    metric: str = "delivery_days",
+) -> DataFrame:
+    """A metric of a pair of states, by default the best-matched one."""
     t = _staged(spark, source_dir)
-    return stats.mean_difference_ci(t, _best_pair(t))
+    return stats.mean_difference_ci(t, _pair(spark, t, control, treatment), metric)
 
 
-def experiment_decision(spark: SparkSession, source_dir: str) -> DataFrame:
+def experiment_decision(spark: SparkSession, source_dir: str, min_effect: float = DEFAULT_MIN_EFFECT_DAYS) -> DataFrame:
     """Decision on delivery days for the best-matched pair, lower is better."""
     t = _staged(spark, source_dir)
-    result = stats.experiment_stats(t, _best_pair(t))
-    return stats.experiment_decision(result, DEFAULT_MIN_EFFECT_DAYS)
+    result = stats.experiment_stats(t, _pair(spark, t, None, None))
+    return stats.experiment_decision(result, min_effect)
 
 
-def state_delivery_experiment(spark: SparkSession, source_dir: str) -> DataFrame:
+def state_delivery_experiment(spark: SparkSession, source_dir: str, min_effect: float = DEFAULT_MIN_EFFECT_DAYS) -> DataFrame:
     t = _staged(spark, source_dir)
-    return stats.state_delivery_experiment(t, revenue.regional_analysis(t), DEFAULT_MIN_EFFECT_DAYS)
+    return stats.state_delivery_experiment(t, revenue.regional_analysis(t), min_effect)
 
 
 def repeat_purchase_logit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -395,6 +461,11 @@ def bad_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.bad_value_counts(raw["order_items"], Staged.from_raw(raw).products)
 
 
+def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows that point to a missing order, product, seller, customer or zip prefix."""
+    return quality.orphan_references(_staged(spark, source_dir))
+
+
 def unusable_money_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine rows, written next to the staging tables and read back."""
     root = job_root(spark, "unusable_money_lines", source_dir)

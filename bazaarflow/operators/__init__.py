@@ -12,7 +12,7 @@ from bazaarflow.operators.dedup import (
     with_row_order,
 )
 from bazaarflow.operators.lookup import lookup_with_default
-from bazaarflow.operators.quantiles import approx_edges, assign_buckets, exact_edges, quantile_buckets
+from bazaarflow.operators.quantiles import approx_edges, assign_buckets, exact_edges, exact_quantiles, quantile_buckets
 from bazaarflow.operators.ranking import rank_desc
 
 __all__ = [
@@ -24,6 +24,7 @@ __all__ = [
     "dedup_by_key",
     "dedup_rows",
     "exact_edges",
+    "exact_quantiles",
     "file_order",
     "first_per_key",
     "latest_per_key",

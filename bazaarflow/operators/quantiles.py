@@ -7,25 +7,69 @@ also holds the minimum, repeated edges merge, and NULL values get no bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bazaarflow.sources.warehouse import materialize
+
 
 def quantile_probs(q: int) -> list[float]:
     """The probabilities 0, 1/q, ..., 1."""
     return [i / q for i in range(q + 1)]
 
 
-def exact_edges(df: DataFrame, col: str, q: int) -> DataFrame:
-    """One row, column ``edges``: interpolated percentiles at 0, 1/q, ..., 1, deduplicated.
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """One row with an array per column of ``cols``: its quantiles at ``probs``, interpolated as by ``percentile``.
 
-    Spark's exact ``percentile`` keeps one counter per distinct value, so its
-    memory grows with the number of distinct values, not with rows.
+    ``percentile`` merges all distinct values in one task.  Here rows are
+    counted per value, and the values are dealt into ranges that tasks share.
+    The ranges' totals tell which of them hold the wanted ranks, and only those
+    are searched.  NULLs don't count; a column without values gives NULLs.
     """
-    value = F.col(col).cast("double")
-    return df.filter(F.col(col).isNotNull()).agg(
-        F.array_distinct(F.percentile(value, quantile_probs(q))).alias("edges")
+    named = F.array(*(F.struct(F.lit(i).alias("col"), F.col(c).cast("double").alias("value")) for i, c in enumerate(cols)))
+    counted = df.select(F.inline(named)).filter(F.col("value").isNotNull()).groupBy("col", "value").agg(F.count(F.lit(1)).alias("n"))
+    dealt = materialize(counted.repartitionByRange("col", "value").withColumn("range", F.spark_partition_id()))
+
+    before = Window.partitionBy("col").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("col")
+    ranges = (
+        dealt.groupBy("col", "range")
+        .agg(F.sum("n").alias("size"))
+        .select("col", "range", "size", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("begun"), F.sum("size").over(whole).alias("total"))
+    )
+    position = F.col("prob") * (F.col("total") - 1)
+    ends = F.array(*(F.struct(f(position).cast("long").alias("rank"), F.lit(e).alias("end")) for e, f in (("low", F.floor), ("high", F.ceil))))
+    wanted = (
+        ranges.select("*", F.posexplode(F.lit([float(p) for p in probs])).alias("at", "prob"))
+        .select("col", "range", "size", "begun", "at", position.alias("position"), F.inline(ends))
+        .filter((F.col("rank") >= F.col("begun")) & (F.col("rank") < F.col("begun") + F.col("size")))
+    )
+    upto = Window.partitionBy("col", "range").orderBy("value")
+    searched = dealt.join(wanted.select("col", "range").distinct(), ["col", "range"], "left_semi").withColumn(
+        "upto", F.sum("n").over(upto)
     )
+    rank = F.col("rank") - F.col("begun")
+    found = (
+        wanted.join(searched, ["col", "range"])
+        .filter((rank < F.col("upto")) & (rank >= F.col("upto") - F.col("n")))
+        .groupBy("col", "at", "position")
+        .agg(*(F.max(F.when(F.col("end") == e, F.col("value"))).alias(e) for e in ("low", "high")))
+    )
+    between = (F.ceil("position") - F.col("position")) * F.col("low") + (F.col("position") - F.floor("position")) * F.col("high")
+    value = F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(between)
+    return found.agg(
+        *(
+            F.array(*(F.max(F.when((F.col("col") == i) & (F.col("at") == at), value)) for at in range(len(probs)))).alias(c)
+            for i, c in enumerate(cols)
+        )
+    )
+
+
+def exact_edges(df: DataFrame, col: str, q: int) -> DataFrame:
+    """One row, column ``edges``: interpolated percentiles at 0, 1/q, ..., 1, deduplicated."""
+    return exact_quantiles(df, [col], quantile_probs(q)).select(F.array_distinct(col).alias("edges"))
 
 
 def approx_edges(df: DataFrame, col: str, q: int, accuracy: int = 10_000) -> DataFrame:

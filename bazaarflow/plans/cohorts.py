@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaarflow.functions import month_label, round_ratio
+from bazaarflow.functions import month_label, round_ratio, whole_days_between
 from bazaarflow.operators import quantile_buckets
 from bazaarflow.plans.funnel import dearest_line_category
 from bazaarflow.plans.model import Staged
@@ -181,6 +181,47 @@ def cohort_retention_matrix(t: Staged, v9: DataFrame, cohorts: Sequence[str] | N
     return out.orderBy("cohort_month", "month_offset")
 
 
+def second_order_curve(t: Staged) -> DataFrame:
+    """Share of people who have bought again within so many days of their first order (Kaplan-Meier).
+
+    Recent buyers have had less time, so each person counts only among those
+    ``at_risk`` on the days since their first order that have passed.  One row
+    per number of days at which someone bought again.  People whose first
+    order has no purchase time are left out.  Only the two earliest orders of a
+    person are kept, and people are counted per day before the share is
+    multiplied up: the last windows see one row per calendar day, however many
+    people there are.
+    """
+    time = F.col("order_purchase_timestamp")
+    orders = person_orders(t).select("customer_unique_id", "order_id", "order_purchase_timestamp")
+    place = F.row_number().over(Window.partitionBy("customer_unique_id").orderBy(time.asc_nulls_first(), "order_id"))
+    people = (
+        orders.withColumn("place", place)
+        .filter(F.col("place") <= 2)
+        .groupBy("customer_unique_id")
+        .agg(F.max(F.when(F.col("place") == 1, time)).alias("first"), F.max(F.when(F.col("place") == 2, time)).alias("second"))
+        .filter(F.col("first").isNotNull())
+    )
+    end = orders.agg(F.max(time).alias("end"))
+    per_day = (
+        people.crossJoin(F.broadcast(end))
+        .groupBy(whole_days_between("first", F.coalesce("second", "end")).alias("days"))
+        .agg(F.count(F.lit(1)).alias("people"), F.count("second").alias("bought_again"))
+    )
+    later = Window.orderBy(F.col("days").desc())
+    upto = Window.orderBy("days")
+    return (
+        per_day.withColumn("at_risk", F.sum("people").over(later))
+        .filter(F.col("bought_again") > 0)
+        .select(
+            "days",
+            "at_risk",
+            "bought_again",
+            (1 - F.product(1 - F.col("bought_again") / F.col("at_risk")).over(upto)).alias("repurchased_share"),
+        )
+    )
+
+
 def monthly_buyers(t: Staged, approx: bool = True, rsd: float = 0.01) -> DataFrame:
     """Per purchase month: exact valid orders and the number of distinct buyers.
 
@@ -313,3 +354,22 @@ FROM value_buckets b JOIN v_customer_cohort c ON c.customer_unique_id = b.custom
 GROUP BY b.value_bucket, b.bucket_low, b.bucket_high ORDER BY b.value_bucket"""
 )
 COHORT_RETENTION_MATRIX_SQL = _retention_sql()
+SECOND_ORDER_CURVE_SQL = with_cohort_sql(
+    """, timed AS (
+  SELECT customer_unique_id, order_purchase_timestamp AS bought,
+    row_number() OVER (PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp NULLS FIRST, order_id) AS k
+  FROM person_orders
+),
+spans AS (
+  SELECT b.bought IS NOT NULL AS again,
+    date_diff('microsecond', a.bought, coalesce(b.bought, (SELECT max(bought) FROM timed))) // 86400000000 AS days
+  FROM timed a LEFT JOIN timed b ON b.k = 2 AND b.customer_unique_id = a.customer_unique_id
+  WHERE a.k = 1 AND a.bought IS NOT NULL
+),
+steps AS (
+  SELECT d.days, (SELECT count(*) FROM spans s WHERE s.days >= d.days) AS at_risk, d.bought_again
+  FROM (SELECT days, count(*) AS bought_again FROM spans WHERE again GROUP BY days) d
+)
+SELECT CAST(days AS INTEGER) AS days, at_risk, bought_again,
+  1 - product(1 - bought_again / at_risk) OVER (ORDER BY days) AS repurchased_share FROM steps"""
+)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaarflow.functions import days_between, micros_between, month_label, round_ratio
-from bazaarflow.operators import first_per_key
+from bazaarflow.operators import exact_quantiles, first_per_key
 from bazaarflow.plans.model import Staged
 
 STAGES = ("placed", "approved", "shipped", "delivered", "reviewed")
@@ -237,15 +237,13 @@ def funnel_bottleneck(v7: DataFrame) -> DataFrame:
 def funnel_median_lags(v7: DataFrame, approx: bool = False, accuracy: int = 10_000) -> DataFrame:
     """Median of each stage lag over its non-NULL values (negative lags included).
 
-    Exact medians keep one counter per distinct value; ``approx`` uses
-    fixed-size sketches whose rank error is at most ``1/accuracy``.
+    ``approx`` uses fixed-size sketches whose rank error is at most
+    ``1/accuracy``.
     """
-    def med(c: str):
-        if approx:
-            return F.percentile_approx(F.col(c), 0.5, accuracy)
-        return F.median(F.col(c))
-
-    return v7.agg(*[med(c).cast("double").alias(f"median_{c}") for c in LAGS])
+    if approx:
+        medians = {c: F.percentile_approx(F.col(c), 0.5, accuracy) for c in LAGS}
+        return v7.agg(*(m.cast("double").alias(f"median_{c}") for c, m in medians.items()))
+    return exact_quantiles(v7, LAGS, [0.5]).select(*(F.col(c)[0].alias(f"median_{c}") for c in LAGS))
 
 
 # Reference SQL (DuckDB) over the raw exports ----------------------------------

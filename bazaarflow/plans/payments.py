@@ -1,4 +1,4 @@
-"""How buyers pay: payment methods per purchase month.
+"""How buyers pay: payment methods per purchase month, and payments against order lines.
 
 Payments are the staged payment rows (repeated raw rows dropped, unusable
 amounts dropped) of valid orders, placed in the month the order was bought.
@@ -7,10 +7,13 @@ An order paid with several methods counts once under each of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaarflow.functions import month_label, round_ratio
+from bazaarflow.operators import dedup_rows
 from bazaarflow.plans.model import Staged
 from bazaarflow.plans.revenue import is_valid_status
 
@@ -53,6 +56,72 @@ def payment_method_mix(t: Staged) -> DataFrame:
     )
 
 
+def _dropped(raw: DataFrame, staged: DataFrame) -> DataFrame:
+    """Per order: distinct raw rows that staging dropped, one row each for ``order_id`` and their number."""
+    rows = [dedup_rows(raw).groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))]
+    rows.append(staged.groupBy("order_id").agg((-F.count(F.lit(1))).alias("n")))
+    return rows[0].unionByName(rows[1])
+
+
+def payment_reconciliation(raw_items: DataFrame, raw_payments: DataFrame, t: Staged) -> DataFrame:
+    """Per order id found anywhere: what its lines cost, what was paid, and how the two compare.
+
+    ``status`` is 'settled', 'overpaid', 'underpaid', 'unpaid' (no payment),
+    'no_lines' or 'empty' (neither).  ``dropped_rows`` counts the order's
+    distinct raw lines and payments whose money staging couldn't read; they may
+    explain a difference.  Each source is reduced per order before all meet in
+    one grouping, so no join can multiply rows.
+    """
+    none = F.lit(None)
+
+    def source(df: DataFrame, known: Column = none, billed: Column = none, paid: Column = none, dropped: Column = none) -> DataFrame:
+        return df.select(
+            "order_id",
+            known.cast("boolean").alias("known_order"),
+            billed.cast("decimal(28,2)").alias("billed"),
+            paid.cast("decimal(28,2)").alias("paid"),
+            dropped.cast("long").alias("dropped_rows"),
+        )
+
+    lines = t.order_items.groupBy("order_id").agg(F.sum(F.col("price") + F.col("freight_value")).alias("sum"))
+    payments = t.order_payments.groupBy("order_id").agg(F.sum("payment_value").alias("sum"))
+    sources = (
+        source(t.orders, known=F.lit(True)),
+        source(lines, billed=F.col("sum")),
+        source(payments, paid=F.col("sum")),
+        source(_dropped(raw_items, t.order_items), dropped=F.col("n")),
+        source(_dropped(raw_payments, t.order_payments), dropped=F.col("n")),
+    )
+    billed, paid = F.col("billed"), F.col("paid")
+    status = (
+        F.when(billed.isNull() & paid.isNull(), "empty")
+        .when(paid.isNull(), "unpaid")
+        .when(billed.isNull(), "no_lines")
+        .when(paid == billed, "settled")
+        .when(paid > billed, "overpaid")
+        .otherwise("underpaid")
+    )
+    return (
+        reduce(DataFrame.unionByName, sources)
+        .groupBy("order_id")
+        .agg(
+            F.coalesce(F.max("known_order"), F.lit(False)).alias("known_order"),
+            F.max("billed").alias("billed"),
+            F.max("paid").alias("paid"),
+            F.coalesce(F.sum("dropped_rows"), F.lit(0)).cast("long").alias("dropped_rows"),
+        )
+        .select(
+            "order_id",
+            "known_order",
+            "billed",
+            "paid",
+            (paid - billed).cast("decimal(28,2)").alias("difference"),
+            status.alias("status"),
+            "dropped_rows",
+        )
+    )
+
+
 # Reference SQL (DuckDB) over the raw exports ----------------------------------
 
 
@@ -77,3 +146,29 @@ FROM (
 
 
 PAYMENT_METHOD_MIX_SQL = _payment_method_mix_sql()
+
+
+def _payment_reconciliation_sql() -> str:
+    from bazaarflow.plans.sqltext import money
+    from bazaarflow.plans.staging import STAGING_SQL
+
+    return STAGING_SQL + f""",
+lines AS (SELECT order_id, sum(price + freight_value) AS billed FROM stg_order_items GROUP BY order_id),
+payments AS (SELECT order_id, sum(payment_value) AS paid FROM stg_order_payments GROUP BY order_id),
+dropped AS (SELECT order_id, count(*) AS dropped_rows FROM (
+    SELECT order_id FROM (SELECT DISTINCT * FROM order_items)
+    WHERE {money('price')} IS NULL OR {money('freight_value')} IS NULL
+    UNION ALL SELECT order_id FROM (SELECT DISTINCT * FROM order_payments) WHERE {money('payment_value')} IS NULL)
+  GROUP BY order_id),
+ids AS (SELECT order_id FROM stg_orders UNION SELECT order_id FROM order_items UNION SELECT order_id FROM order_payments)
+SELECT i.order_id, i.order_id IN (SELECT order_id FROM stg_orders) AS known_order,
+  CAST(l.billed AS DECIMAL(28,2)) AS billed, CAST(p.paid AS DECIMAL(28,2)) AS paid,
+  CAST(p.paid - l.billed AS DECIMAL(28,2)) AS difference,
+  CASE WHEN l.billed IS NULL AND p.paid IS NULL THEN 'empty' WHEN p.paid IS NULL THEN 'unpaid'
+    WHEN l.billed IS NULL THEN 'no_lines' WHEN p.paid = l.billed THEN 'settled'
+    WHEN p.paid > l.billed THEN 'overpaid' ELSE 'underpaid' END AS status,
+  coalesce(d.dropped_rows, 0) AS dropped_rows
+FROM ids i LEFT JOIN lines l USING (order_id) LEFT JOIN payments p USING (order_id) LEFT JOIN dropped d USING (order_id)"""
+
+
+PAYMENT_RECONCILIATION_SQL = _payment_reconciliation_sql()

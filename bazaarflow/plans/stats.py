@@ -9,8 +9,10 @@ squares as distributed passes over the rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -373,17 +375,53 @@ class LogitFit:
         self.null_deviance: float | None = None
 
 
-def _levels_separated(rows: DataFrame, label: str, categorical: Sequence[str]) -> bool:
-    """Whether some level of a categorical predictor has only one outcome.
+#: Log-odds that no estimate with a finite maximum reaches.
+LARGEST_LOG_ODDS = 30.0
 
-    Such a level makes its indicator's likelihood increase without bound, so
-    the model has no finite maximum.  One aggregate per predictor.
+
+def has_finite_maximum(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether the logistic likelihood of outcomes ``y`` given rows ``x`` has exactly one maximum.
+
+    It has none if some combination of predictors separates the outcomes, and
+    many if one predictor is a combination of others.  Newton steps shrink
+    towards a maximum; without one the log-odds grow by about one per step
+    for ever.
     """
-    for c in categorical:
-        mixed = rows.groupBy(c).agg(F.min(label).alias("_lo"), F.max(label).alias("_hi"))
-        if mixed.filter(F.col("_lo") == F.col("_hi")).limit(1).count() > 0:
+    if not len(x) or np.linalg.matrix_rank(x) < x.shape[1]:
+        return False
+    beta = np.zeros(x.shape[1])
+    while True:
+        odds = x @ beta
+        if np.abs(odds).max() > LARGEST_LOG_ODDS:
+            return False
+        p, q = 1 / (1 + np.exp(-odds)), 1 / (1 + np.exp(odds))
+        weight = np.sqrt(p * q)
+        step = np.linalg.lstsq(x * weight[:, None], np.where(y > 0, q, -p) / weight, rcond=None)[0]
+        change = np.abs(x @ step).max()
+        if change < 1e-6:
             return True
-    return False
+        beta += step / max(1.0, change)
+
+
+def _outermost_rows(
+    rows: DataFrame, label: str, numeric: Sequence[str], levels: Mapping[str, Sequence[str]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Predictors and outcomes of the rows that decide whether the likelihood has a finite maximum.
+
+    Those are, per combination of levels and outcome, the rows with the
+    smallest and the largest number: whatever separates these separates all
+    between them.  So their count follows the levels, not the rows.
+    """
+    ends = [f(c) for c in numeric for f in (F.min, F.max)]
+    found = rows.groupBy(label, *levels).agg(F.count(F.lit(1)), *ends).collect()
+    spread = max((abs(v) for r in found for v in r[len(levels) + 2 :]), default=0) or 1.0
+    x, y = [], []
+    for r in found:
+        indicators = [float(r[c] == level) for c in levels for level in levels[c][1:]]
+        for value in set(r[len(levels) + 2 :]) if numeric else [None]:
+            x.append([1.0, *([value / spread] if numeric else []), *indicators])
+            y.append(r[label])
+    return np.array(x), np.array(y)
 
 
 def fit_repeat_logit(
@@ -395,13 +433,16 @@ def fit_repeat_logit(
 ) -> LogitFit:
     """Fit the unpenalised logistic regression of ``label`` on the predictors.
 
-    Rows with a NULL in any used column are left out.  Each categorical
-    predictor gets one indicator per level other than its smallest, which is
-    the baseline.  The input is persisted for the iterative fit.
+    Rows with a NULL in any used column are left out.  At most one predictor
+    may be ``numeric``.  Each categorical predictor gets one indicator per
+    level other than its smallest, which is the baseline; one with a single
+    level has none.  The input is persisted for the iterative fit.
     """
     from pyspark.ml.feature import RFormula
     from pyspark.ml.regression import GeneralizedLinearRegression
 
+    if len(numeric) > 1:
+        raise ValueError("at most one numeric predictor")
     used = [*numeric, *categorical]
     rows = v10.select(
         F.col(label).cast("double").alias(label),
@@ -417,10 +458,13 @@ def fit_repeat_logit(
         terms = ["intercept", *numeric]
         for c in categorical:
             terms += [f"{c}[T.{v}]" for v in levels[c][1:]]
-        if n_obs == 0 or _levels_separated(rows, label, categorical):
+        if not has_finite_maximum(*_outermost_rows(rows, label, numeric, levels)):
             return LogitFit(n_obs, terms, False)
+        varying = [*numeric, *(c for c in categorical if len(levels[c]) > 1)]
+        if not varying:
+            return _intercept_only(rows, label, n_obs, terms)
         formula = RFormula(
-            formula=f"{label} ~ " + " + ".join(used),
+            formula=f"{label} ~ " + " + ".join(varying),
             featuresCol="_features",
             labelCol="_label",
             stringIndexerOrderType="alphabetDesc",
@@ -441,7 +485,7 @@ def fit_repeat_logit(
         coefs = list(model.coefficients.toArray())
         errors = list(summary.coefficientStandardErrors)
         by_name = dict(zip(names, zip(coefs, errors[: len(coefs)])))
-        fit = LogitFit(n_obs, terms, True)
+        fit = LogitFit(n_obs, terms, summary.numIterations < max_iter)
         fit.coefficients = [model.intercept] + [by_name[_feature_key(t, numeric)][0] for t in terms[1:]]
         fit.std_errors = [errors[-1]] + [by_name[_feature_key(t, numeric)][1] for t in terms[1:]]
         fit.deviance = summary.deviance
@@ -451,6 +495,16 @@ def fit_repeat_logit(
         rows.unpersist()
 
 
+def _intercept_only(rows: DataFrame, label: str, n_obs: int, terms: list[str]) -> LogitFit:
+    """The fit of a model without predictors, which has a closed form."""
+    share = rows.agg(F.avg(label)).first()[0]
+    fit = LogitFit(n_obs, terms, True)
+    fit.coefficients = [math.log(share / (1 - share))]
+    fit.std_errors = [1 / math.sqrt(n_obs * share * (1 - share))]
+    fit.deviance = fit.null_deviance = -2 * n_obs * (share * math.log(share) + (1 - share) * math.log(1 - share))
+    return fit
+
+
 def _feature_key(term: str, numeric: Sequence[str]) -> str:
     if term in numeric:
         return term

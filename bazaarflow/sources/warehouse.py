@@ -12,6 +12,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Folders of a table that was written export by export carry this name and the export's number.
+EXPORT_COLUMN = "export_number"
+
 
 def write_table(df: DataFrame, root: str, name: str) -> str:
     """Write ``df`` as Parquet table ``name`` under ``root``, replacing any earlier copy."""
@@ -21,8 +24,8 @@ def write_table(df: DataFrame, root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan stored table ``name`` under ``root``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}")
+    """Scan stored table ``name`` under ``root``, the rows of all exports if it has several."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}").drop(EXPORT_COLUMN)
 
 
 def shared_root(spark: SparkSession) -> str:

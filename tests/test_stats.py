@@ -107,3 +107,44 @@ def test_full_model_solves_the_score_equations(spark):
     info = x.T @ (x * (p * (1 - p))[:, None])
     se = np.sqrt(np.diag(np.linalg.inv(info)))
     assert np.allclose(se, fit.std_errors, rtol=1e-4)
+
+
+def test_separation_by_a_number_gives_null_estimates(spark):
+    rows = [(float(i), "aa" if i % 2 else "bb", "x", int(i >= 10)) for i in range(20)]
+    fit = stats.fit_repeat_logit(cohort(spark, rows))
+    assert not fit.converged and all(r.coefficient is None for r in stats.logit_terms(spark, fit).collect())
+    assert not stats.logit_fit_stats(spark, fit).first().converged
+    overlap = rows + [(3.0, "aa", "x", 1), (15.0, "bb", "x", 0)]
+    assert stats.fit_repeat_logit(cohort(spark, overlap)).converged
+
+
+def test_a_single_state_has_no_indicator(spark):
+    rows = [(float(i), "aa", "x", int(i % 3 == 0)) for i in range(30)]
+    fit = stats.fit_repeat_logit(cohort(spark, rows))
+    assert fit.converged and fit.terms == ["intercept", "first_order_value"]
+    only = stats.fit_repeat_logit(cohort(spark, rows), numeric=())
+    assert only.coefficients == pytest.approx([math.log(0.5)]) and only.std_errors == pytest.approx([1 / math.sqrt(30 * 2 / 9)])
+    assert stats.logit_fit_stats(spark, only).first().pseudo_r2 == pytest.approx(0)
+
+
+def test_a_predictor_that_follows_from_others_gives_null_estimates(spark):
+    constant = [(5.0, s, "x", i % 2) for i in range(8) for s in ("aa", "bb")]
+    assert not stats.fit_repeat_logit(cohort(spark, constant)).converged
+    twice = [(float(i), s, s, i % 2) for i in range(8) for s in ("aa", "bb")]
+    fit = stats.fit_repeat_logit(cohort(spark, twice), categorical=("first_order_state", "first_order_category"))
+    assert not fit.converged and len(stats.logit_terms(spark, fit).collect()) == 4
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_finite_maxima_are_told_from_separated_outcomes(seed):
+    """Against the definition: outcomes separate if some direction puts them on either side of 0."""
+    rng = np.random.default_rng(seed)
+    x = np.column_stack([np.ones(12), rng.integers(-3, 4, 12), rng.integers(0, 2, 12)]).astype(float)
+    y = (rng.random(12) < 1 / (1 + np.exp(-rng.choice([0, 2, 9]) * x[:, 1]))).astype(float)
+    if np.linalg.matrix_rank(x) < 3:
+        return
+    signed = x * np.where(y > 0, 1, -1)[:, None]
+    # a separating direction, if any, can be turned until two rows lie on the border
+    borders = [np.cross(a, b) for i, a in enumerate(x) for b in x[:i]]
+    apart = any((signed @ (s * d) >= -1e-9).all() and np.abs(d).max() > 0 for d in borders for s in (1, -1))
+    assert stats.has_finite_maximum(x, y) == (not apart)
