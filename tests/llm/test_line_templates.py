@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from bazaarflow.llm.line_templates import drop_recurring_lines
 
@@ -76,3 +77,42 @@ def test_short_lines_of_many_documents_go(spark):
     given[31] += "\nSo it goes."
     given[32] += "\nSo it goes."
     assert texts_left(spark, given) == own[:20] + given[20:]
+
+
+def test_edited_copies_keep_the_text_they_share(spark):
+    rnd = random.Random(8)
+    shared = prose(rnd, 10)
+    given = [prose(rnd, 12) for _ in range(20)]
+    for i in range(4):  # each has 7 of the 10 sentences, and three of its own
+        given.append([prose(rnd, 1)[0] if (j + i) % 10 < 3 else s for j, s in enumerate(shared)])
+    given.append(shared)
+    texts = [" ".join(x) for x in given]
+    assert texts_left(spark, texts) == texts
+
+
+def plain_places(texts, min_documents):
+    """The sentences of unlike texts whose words are mostly those of their template, one by one."""
+    sentences = {(i, j): s.split(" ") for i, t in enumerate(texts) for j, s in enumerate(t.split("\n"))}
+    general = {k: [re.sub("[0-9]+", "0", w) for w in words] for k, words in sentences.items()}
+    found = set()
+    for k, words in general.items():
+        alike = [(i, other) for (i, _), other in general.items() if len(other) == len(words) and other[:3] == words[:3]]
+        fixed = sum(len({i for i, other in alike if other[at] == word}) >= min_documents for at, word in enumerate(words))
+        if len(words) >= 5 and fixed >= 0.8 * len(words):
+            found.add(k)
+    return found
+
+
+def test_templates_equal_those_found_one_by_one(spark):
+    rnd = random.Random(9)
+    templates = [s.split(" ") for s in prose(rnd, 12)]
+    given = []
+    for _ in range(60):
+        lines = [s for s in prose(rnd, 12)]
+        for words in rnd.sample(templates, 2):
+            words = [rnd.choice(("x1", "y22", "other", w)) if rnd.random() < 0.15 else w for w in words]
+            lines.insert(rnd.randrange(len(lines)), " ".join(words))
+        given.append("\n".join(lines))
+    gone = plain_places(given, 3)
+    left = ["\n".join(s for j, s in enumerate(t.split("\n")) if (i, j) not in gone) for i, t in enumerate(given)]
+    assert 20 < len(gone) < 120 and texts_left(spark, given) == left
