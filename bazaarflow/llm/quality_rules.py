@@ -113,9 +113,12 @@ def fit_rules(statistics: DataFrame) -> RuleModel:
     """Fit the rules to all rows of ``statistics`` that don't fail outright.
 
     Rows are counted per combination of votes, so the driver receives at most
-    three to the power of the number of rules, however many documents there are.
+    twice three to the power of the number of rules, however many documents
+    there are.  It leaves out those that fail: a filter before the counting
+    would have the statistics taken twice.
     """
-    seen = statistics.filter(~failed()).groupBy(votes().alias("vote")).agg(F.count(F.lit(1)).alias("n")).collect()
+    groups = statistics.groupBy(failed().alias("failed"), votes().alias("vote")).agg(F.count(F.lit(1)).alias("n"))
+    seen = [r for r in groups.collect() if not r.failed]
     vote = np.array([r.vote for r in seen], float).reshape(len(seen), len(rules()))
     return fit_votes(vote, np.array([r.n for r in seen], float))
 
