@@ -24,6 +24,13 @@ SOURCE_ROW = "_source_row"
 ROW_ORDER_COLUMNS = (SOURCE_FILE, SOURCE_ROW)
 
 
+def source_file() -> Column:
+    """The file a scanned row comes from; numbered part files sort by number."""
+    path = F.col("_metadata.file_path")
+    number = F.lpad(F.regexp_extract(path, r"/part-(\d+)", 1), 12, "0")
+    return F.regexp_replace(path, F.lit(r"/part-\d+"), F.concat(F.lit("/part-"), number)).alias(SOURCE_FILE)
+
+
 def with_row_order(df: DataFrame) -> DataFrame:
     """Add ``_source_file`` and ``_source_row`` giving each row's file position.
 
@@ -34,9 +41,9 @@ def with_row_order(df: DataFrame) -> DataFrame:
     """
     if SOURCE_ROW in df.columns:
         return df
-    path = F.col("_metadata.file_path")
-    number = F.lpad(F.regexp_extract(path, r"/part-(\d+)", 1), 12, "0")
-    path = F.regexp_replace(path, F.lit(r"/part-\d+"), F.concat(F.lit("/part-"), number)).alias(SOURCE_FILE)
+    if SOURCE_FILE in df.columns:  # a batch of a stream, whose files are each read in order
+        return df.withColumn(SOURCE_ROW, F.monotonically_increasing_id())
+    path = source_file()
     try:
         return df.select(
             "*",

@@ -50,11 +50,11 @@ def _counts(spark: SparkSession, objects: list[tuple[str, str, DataFrame]]) -> D
     return reduce(DataFrame.unionByName, frames)
 
 
-def ingest(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
-    """Land the nine raw exports unchanged as raw tables under ``root``.
+def _land(spark: SparkSession, source_dir: str, root: str) -> None:
+    """Write the nine raw exports unchanged as raw tables under ``root``.
 
     All inputs are checked first; if an export or a required column is absent,
-    an error names it and nothing is written.  Returns (table_name, row_count).
+    an error names it and nothing is written.
     """
     missing = missing_exports(spark, source_dir)
     if missing:
@@ -62,11 +62,35 @@ def ingest(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     exports = {table: read_export(spark, source_dir, table) for table in RAW_TABLES}
     for table, rows in exports.items():
         write_table(rows.drop(*ROW_ORDER_COLUMNS), root, f"raw/{table}")
+
+
+def ingest(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Land the nine raw exports as raw tables under ``root``; returns (table_name, row_count)."""
+    _land(spark, source_dir, root)
     return _counts(spark, [(t, "raw", read_table(spark, root, f"raw/{t}")) for t in RAW_TABLES]).select(
         F.col("object").alias("table_name"), "row_count"
     )
 
 
+def ingest_columns(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Land the nine raw exports as ``ingest`` does; returns (table_name, column_name, row_count, missing).
+
+    ``missing`` counts the column's NULLs.  One pass per table counts all its
+    columns, extra ones included.
+    """
+    _land(spark, source_dir, root)
+
+    def columns(table: str) -> DataFrame:
+        rows = read_table(spark, root, f"raw/{table}")
+        counts = rows.agg(F.count(F.lit(1)).alias("rows"), F.array(*(F.count(F.col(f"`{c}`")) for c in rows.columns)).alias("filled"))
+        names = F.array(*map(F.lit, rows.columns))
+        return counts.select("rows", F.inline(F.arrays_zip(names.alias("column_name"), F.col("filled").alias("filled")))).select(
+            F.lit(table).alias("table_name"), "column_name", F.col("rows").alias("row_count"), (F.col("rows") - F.col("filled")).alias("missing")
+        )
+
+    return reduce(DataFrame.unionByName, map(columns, RAW_TABLES))
+
+
 def stage_all(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     """Clean the raw exports and write the eight staging tables under ``root``.
 
@@ -136,6 +160,7 @@ __all__ = [
     "MissingExportsError",
     "analytic_views",
     "ingest",
+    "ingest_columns",
     "rebuild",
     "register_views",
     "stage_all",

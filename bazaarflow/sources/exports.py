@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bazaarflow.operators.dedup import ROW_ORDER_COLUMNS, with_row_order
+from bazaarflow.operators.dedup import ROW_ORDER_COLUMNS, data_columns, with_row_order
+from bazaarflow.sources.csvfiles import csv_columns, read_csv
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -156,45 +157,34 @@ class MissingColumnsError(ValueError):
     """Raised before anything is staged or written when an export lacks a required column."""
 
 
-def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read a CSV export as text, its columns named by the header, without cleaning.
+def declared_columns(found: DataFrame, table: str, csv: bool) -> DataFrame:
+    """An export's rows with the declared types, found by name; extra columns follow, then what tells their position.
 
-    Quoted fields may hold newlines and doubled quotes.  ``multi_line`` keeps
-    such fields intact but makes each file one split; turn it off for large
-    exports known to have no multi-line text.
+    In CSV, ``MISSING_TEXT`` reads as NULL.
     """
-    return (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-
-
-def read_export(spark: SparkSession, source_dir: str, table: str, multi_line: bool = True) -> DataFrame:
-    """Read one raw export with its declared types and each row's file position.
-
-    Columns are found by name, in any order, and extra ones are kept.  In CSV,
-    ``MISSING_TEXT`` reads as NULL.
-    """
-    path = export_path(spark, source_dir, table)
-    if path is None:
-        raise FileNotFoundError(f"raw export '{table}' not found under {source_dir}")
-    csv = path.endswith(".csv")
-    found = read_csv(spark, path, multi_line) if csv else spark.read.parquet(path)
     declared = RAW_SCHEMAS[table]
     absent = [c for c in declared.fieldNames() if c not in found.columns]
     if absent:
         raise MissingColumnsError(f"raw export '{table}' lacks " + ", ".join(absent))
-    extra = [c for c in found.columns if c not in declared.fieldNames()]
+    extra = [c for c in data_columns(found) if c not in declared.fieldNames()]
 
     def value(name: str) -> Column:
         text = F.col(f"`{name}`")
         return F.when(~text.isin(*MISSING_TEXT), text) if csv else text
 
     typed = [value(f.name).try_cast(f.dataType).alias(f.name) for f in declared.fields]
-    return with_row_order(found).select(*typed, *(value(c).alias(c) for c in extra), *ROW_ORDER_COLUMNS)
+    positions = [c for c in ROW_ORDER_COLUMNS if c in found.columns]
+    return found.select(*typed, *(value(c).alias(c) for c in extra), *positions)
+
+
+def read_export(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """Read one raw export as ``declared_columns`` gives it, with each row's file position."""
+    path = export_path(spark, source_dir, table)
+    if path is None:
+        raise FileNotFoundError(f"raw export '{table}' not found under {source_dir}")
+    csv = path.endswith(".csv")
+    found = read_csv(spark, path) if csv else with_row_order(spark.read.parquet(path))
+    return declared_columns(found, table, csv)
 
 
 def read_export_columns(spark: SparkSession, source_dir: str, table: str) -> list[str]:
@@ -202,9 +192,7 @@ def read_export_columns(spark: SparkSession, source_dir: str, table: str) -> lis
     path = export_path(spark, source_dir, table)
     if path is None:
         raise FileNotFoundError(f"raw export '{table}' not found under {source_dir}")
-    if path.endswith(".csv"):
-        return spark.read.option("header", True).csv(path).columns
-    return spark.read.parquet(path).columns
+    return csv_columns(spark, path) if path.endswith(".csv") else spark.read.parquet(path).columns
 
 
 class Exports:

@@ -16,8 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bazaarflow.functions import parse_timestamp
 from bazaarflow.operators import with_row_order
+from bazaarflow.operators.dedup import source_file
 from bazaarflow.plans.staging import ORDER_TIMESTAMPS, STAGE_ORDER_REVIEWS_SQL, STAGE_ORDERS_SQL, stage_orders
-from bazaarflow.sources.exports import RAW_SCHEMAS, is_directory
+from bazaarflow.sources.csvfiles import CSV_OPTIONS, csv_columns
+from bazaarflow.sources.exports import RAW_SCHEMAS, declared_columns, is_directory
 from bazaarflow.streaming.changelog import read_earliest, read_latest, write_batch
 
 STAGED_ORDER_SCHEMA = T.StructType(
@@ -43,19 +45,26 @@ STAGED_REVIEW_SCHEMA = T.StructType(
 
 
 def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a raw export folder (or single file) with its declared schema and each row's file position.
+    """Stream a raw export folder (or single file), Parquet or CSV, with its declared types and file positions.
 
     Files are taken in arrival order; ``max_files_per_trigger`` bounds a
     micro-batch.  A single file is streamed as its folder filtered to that
-    file name, since a stream source watches a folder.
+    file name, since a stream source watches a folder.  CSV files are known by
+    the ending ``.csv`` of the path and share one header.
     """
+    csv = path.rstrip("/").endswith(".csv")
     reader = spark.readStream.schema(RAW_SCHEMAS[table])
+    if csv:
+        header = T.StructType([T.StructField(name, T.StringType()) for name in csv_columns(spark, path)])
+        reader = spark.readStream.schema(header).option("header", True).options(**CSV_OPTIONS)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if not is_directory(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")
         reader = reader.option("pathGlobFilter", name)
         path = folder
+    if csv:
+        return declared_columns(reader.csv(path).select("*", source_file()), table, csv)
     return with_row_order(reader.parquet(path))
 
 
