@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bazaarflow.plans import (
     adhoc,
     cohorts,
+    dashboard,
     funnel,
     geo,
     payments,
@@ -83,6 +84,16 @@ def run_sql(
     return adhoc.run_sql(spark, _staged(spark, source_dir), query, args)
 
 
+def publish_dashboard_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a table for each dashboard panel; their rows and totals."""
+    return dashboard.publish_panels(spark, _staged(spark, source_dir), job_root(spark, "publish_dashboard_tables", source_dir))
+
+
+def insight_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every figure of the one-page summary, recomputed."""
+    return dashboard.insight_summary(spark, _staged(spark, source_dir), DEFAULT_MIN_EFFECT_DAYS)
+
+
 # Staging ---------------------------------------------------------------------------
 
 
@@ -200,6 +211,12 @@ def approx_seller_revenue_tier(spark: SparkSession, source_dir: str) -> DataFram
     return sellers.seller_revenue_tier(seller_performance(spark, source_dir), approx=True, with_cutoff=True)
 
 
+def late_delivery_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller quadrant, how much lateness comes from late hand-over and how much from transit."""
+    t = _staged(spark, source_dir)
+    return sellers.late_delivery_causes(t, sellers.seller_performance(sellers.seller_order_facts(t)))
+
+
 def delivery_delay_vs_review(spark: SparkSession, source_dir: str) -> DataFrame:
     return sellers.delivery_delay_vs_review(_staged(spark, source_dir))
 
@@ -468,7 +485,7 @@ def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unusable_money_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine rows, written next to the staging tables and read back."""
-    root = job_root(spark, "unusable_money_lines", source_dir)
+    root = job_root(spark, "stage_all_tables", source_dir)
     lines = quality.unusable_money_lines(Exports(spark, source_dir)["order_items"])
     write_table(lines, root, "quarantine_order_items")
     return read_table(spark, root, "quarantine_order_items")
