@@ -43,7 +43,7 @@ NOTICES = {
     "dedicated to the public domain": "CC0-1.0",
 }
 TAG = "spdx license identifier"
-TAG_TEXT = re.compile(r"spdx-license-identifier[ \t]*:", re.I)
+TAG_TEXT = re.compile(rb"(?<![A-Za-z0-9\x80-\xff])spdx-license-identifier[ \t]*:", re.I)
 TOKEN = re.compile(r"[ \t]*([()]|[A-Za-z0-9.+-]+)")
 #: How freely a text may be used, by the start of its license's name; 0 is not at all.
 FREEDOM = {
@@ -56,18 +56,17 @@ FREEDOM = {
     "mpl": 0.6,
     "epl": 0.6,
     "reserved": 0.0,
-}
-FREE = 1.0
-#: The score of a text that states no license, and what an exception raises copyleft to.
+} | dict.fromkeys(("mit", "apache", "bsd", "0bsd", "isc", "zlib", "unlicense", "cc0", "cc-by", "bsl-1.0", "python", "psf"), 1.0)
+#: The score of a text that states no license or an unknown one, and what an exception raises copyleft to.
 UNSTATED = 0.5
 EXCEPTED = 0.6
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 
 
 def freedom(license_: str) -> float:
-    """The score of one license; names that are not listed count as free."""
+    """The score of one license; one that isn't listed may allow anything or nothing."""
     name = license_.lower()
-    return next((score for start, score in FREEDOM.items() if name.startswith(start)), FREE)
+    return next((score for start, score in FREEDOM.items() if name.startswith(start)), UNSTATED)
 
 
 def expression_tokens(text: str) -> Iterator[str]:
@@ -120,7 +119,7 @@ def evaluate_expression(text: str) -> tuple[list[str], float] | None:
             waiting.append(kind)
         else:
             exception = bool(waiting) and waiting[-1] == "with"
-            values.append(FREE if exception else freedom(token))
+            values.append(EXCEPTED if exception else freedom(token))
             if not exception:
                 names.append(token)
     while waiting:
@@ -161,10 +160,12 @@ def scan_text(text: bytes | None, phrases: tuple[tuple[str, str], ...]) -> tuple
                 found.append((kind, label, counted - length, length))
                 scores.append(freedom(label))
     if tagged:
-        raw = (text or b"").decode("utf-8", "replace")
-        for tag in TAG_TEXT.finditer(raw):
-            if stated := evaluate_expression(raw[tag.end() :].partition("\n")[0]):
-                word = len(raw[: tag.start()].encode().translate(WORDS).split())
+        word = at = 0
+        for tag in TAG_TEXT.finditer(text):
+            word, at = word + len(text[at : tag.start()].translate(WORDS).split()), tag.start()
+            line_end = text.find(b"\n", tag.end())
+            line = text[tag.end() : line_end if line_end >= 0 else len(text)].decode("utf-8", "replace")
+            if stated := evaluate_expression(line):
                 found += [("identifier", name, word, 3) for name in stated[0]]
                 scores.append(stated[1])
     return len(words), found, min(scores, default=UNSTATED)

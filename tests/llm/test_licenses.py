@@ -41,6 +41,8 @@ def test_phrases_stand_where_their_words_do():
         ("MIT OR AGPL-3.0-only AND GPL-2.0-only", ["MIT", "AGPL-3.0-only", "GPL-2.0-only"], 1.0),
         ("MIT Copyright by us", ["MIT"], 1.0),
         ("((MIT and (", ["MIT"], 1.0),
+        ("SSPL-1.0", ["SSPL-1.0"], 0.5),
+        ("MIT AND LicenseRef-Proprietary", ["MIT", "LicenseRef-Proprietary"], 0.5),
     ],
 )
 def test_expressions(text, names, score):
@@ -51,6 +53,12 @@ def test_text_without_an_expression():
     assert licenses.evaluate_expression(" */") is None and licenses.evaluate_expression("OR MIT") is None
 
 
+def test_every_tag_of_a_long_text_has_its_place():
+    line = "é one,two\n# SPDX-License-Identifier: MIT\n"
+    n, found, _ = licenses.scan_text(line.encode() * 20_000, ())
+    assert n == 7 * 20_000 and [word for _, _, word, _ in found] == [7 * i + 3 for i in range(20_000)]
+
+
 def test_documents(spark):
     rows = [
         (1, "// SPDX-License-Identifier: MIT OR Apache-2.0\ncode"),
