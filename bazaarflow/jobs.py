@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bazaarflow.plans import (
     adhoc,
+    categories,
     cohorts,
     dashboard,
+    delivery,
     funnel,
     geo,
     payments,
@@ -156,6 +158,16 @@ def category_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue.category_growth(monthly_revenue_by_category(spark, source_dir))
 
 
+def category_growth_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each category's growth comes from the market, its share of orders and dearer orders."""
+    return categories.category_growth_causes(order_revenue(spark, source_dir))
+
+
+def categories_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of categories that the same people buy unusually often."""
+    return categories.categories_bought_together(order_revenue(spark, source_dir))
+
+
 def category_movers(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue.category_movers(category_growth(spark, source_dir))
 
@@ -225,6 +237,26 @@ def delay_vs_review_by_region(spark: SparkSession, source_dir: str, states: Sequ
     return sellers.delay_vs_review_by_region(_staged(spark, source_dir), states)
 
 
+def delivery_promises(spark: SparkSession, source_dir: str, share: str = "0.95") -> DataFrame:
+    """Per route between states, the promised delivery time and the one that would have held."""
+    return delivery.delivery_promises(_staged(spark, source_dir), share)
+
+
+def freight_by_distance(spark: SparkSession, source_dir: str, width_km: int = 250) -> DataFrame:
+    """Freight, delivery time and lateness by distance from seller to buyer."""
+    return delivery.freight_by_distance(_staged(spark, source_dir), width_km)
+
+
+def late_delivery_risk(spark: SparkSession, source_dir: str, days: int = 90) -> DataFrame:
+    """The risk that each recent order comes late, from what was known at purchase."""
+    return delivery.late_delivery_risk(_staged(spark, source_dir), days)
+
+
+def late_delivery_vs_return(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether people whose first order came late return less often."""
+    return delivery.late_delivery_vs_return(_staged(spark, source_dir))
+
+
 # Funnel ----------------------------------------------------------------------------
 
 

@@ -22,7 +22,7 @@ CSV_OPTIONS = {"escape": '"', "multiLine": "true", "mode": "PERMISSIVE"}
 PIECES = f"{SOURCE_FILE} string, block long, number long, begins boolean, ends boolean, record string"
 
 
-def csv_columns(spark: SparkSession, path: str) -> list[str]:
+def csv_columns(spark: SparkSession, path: str | list[str]) -> list[str]:
     """The column names in the header of the CSV file or folder."""
     return spark.read.option("header", True).options(**CSV_OPTIONS).csv(path).columns
 
@@ -52,7 +52,7 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(last, schema)], schema=schema)
 
 
-def csv_records(spark: SparkSession, path: str) -> DataFrame:
+def csv_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """``(record, _source_file, _source_row)``: the text of each record, headers included, and its place in file order."""
     lines = spark.read.option("lineSep", "\n").text(path).select(
         source_file(), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")
@@ -82,8 +82,8 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     return records.select(F.regexp_replace("record", "\r\\z", "").alias("record"), SOURCE_FILE, row)
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file or folder as text columns named by the header, with each row's place in file order.
+def read_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """A CSV file or folder, or several, as text columns named by the header, with each row's place in file order.
 
     Values are unchanged; empty ones are NULL.  Every file has the same header.
     """

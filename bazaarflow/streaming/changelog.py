@@ -31,15 +31,19 @@ def read_changes(spark: SparkSession, table_path: str, schema: T.StructType) ->
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise
-        return spark.createDataFrame([], schema.add(BATCH_COLUMN, T.IntegerType()))
+        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.IntegerType())]))
 
 
-def read_latest(spark: SparkSession, table_path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-    """The maintained table: per key, the row written by the latest batch.
+def read_latest(
+    spark: SparkSession, table_path: str, keys: Sequence[str], schema: T.StructType, before: int | None = None
+) -> DataFrame:
+    """The maintained table: per key, the row written by the latest batch, or the latest one ``before`` a batch.
 
     A top-1 per key, reduced map-side before the shuffle.
     """
     changes = read_changes(spark, table_path, schema)
+    if before is not None:
+        changes = changes.filter(F.col(BATCH_COLUMN) < before)
     return first_per_key(changes, keys, [F.col(BATCH_COLUMN).desc()]).select(*schema.fieldNames())
 
 
