@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bazaarflow.plans.model import Staged
 from bazaarflow.plans.revenue import is_delivered_status
 from bazaarflow.plans.staging import STAGING_SQL, stage_order_reviews
-from bazaarflow.sources.csvfiles import csv_columns, read_csv
+from bazaarflow.sources.csvfiles import read_csv
 from bazaarflow.sources.exports import declared_columns
 from bazaarflow.sources.warehouse import read_table, write_table
 from bazaarflow.streaming.changelog import read_latest, write_batch
@@ -56,11 +56,22 @@ def store_delivered_lines(t: Staged, root: str) -> None:
     write_table(lines, root, "lines")
 
 
+def _first_line(spark: SparkSession, path: str) -> str | None:
+    """A file's first line, read without starting a job."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    stream = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(p)
+    try:
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+
+
 def _read_reviews(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The raw reviews of CSV files whose columns may stand in different orders."""
     by_header = defaultdict(list)
     for path in paths:
-        by_header[tuple(csv_columns(spark, path))].append(path)
+        by_header[_first_line(spark, path)].append(path)
     parts = [declared_columns(read_csv(spark, same), "order_reviews", csv=True) for same in by_header.values()]
     reviews = parts[0]
     for part in parts[1:]:
