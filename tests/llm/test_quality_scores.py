@@ -42,3 +42,30 @@ def test_held_out_documents_are_told_apart(spark):
     assert np.mean(held) > 0.97
     assert scores.score_documents(docs.limit(0), marks, F.lit(True)).count() == 0
     assert scores.score_documents(docs, marks.limit(0), F.lit(True)).count() == len(rows)
+
+
+def test_every_labelled_document_counts(spark):
+    """The slope of the loss over all pairs, formed one by one, is zero at the weights found."""
+    rng = np.random.default_rng(4)
+    feature = rng.normal(size=(900, scores.FEATURES)) * np.arange(1, scores.FEATURES + 1)
+    good = rng.random(900) < 1 / (1 + np.exp(-1 - feature[:, 0] + 0.2 * feature[:, 4]))
+    rows = spark.createDataFrame([(x.tolist(), bool(g)) for x, g in zip(feature, good)], "feature array<double>, good boolean")
+    model = scores.learn_preferences(rows.repartition(7))
+    spread = feature.std(0)
+    weight, scaled = np.array(model.weights) * spread, feature / spread
+    difference = (scaled[good][:, None] - scaled[~good]).reshape(-1, scores.FEATURES)
+    slope = difference.T @ (1 / (1 + np.exp(difference @ weight))) / len(difference) - scores.PENALTY * weight
+    assert np.abs(slope).max() < 1e-4 and np.abs(weight).max() > 0.5
+    assert (feature @ model.weights >= model.cut).sum() == good.sum()
+    local = scores.fit_preferences(feature, good)
+    assert np.allclose(local.weights, model.weights, atol=1e-4) and abs(local.cut - model.cut) < 1e-3
+
+
+def test_a_single_bad_document_in_a_large_corpus_is_learned_from(spark):
+    """The one bad document comes last in the order of hashes, where a model fitted to the first ones misses it."""
+    last = spark.range(30000).orderBy(F.xxhash64("id").desc()).first().id
+    text = F.when(F.col("id") == last, "# $ % & | < > *").otherwise("plain words that say something.")
+    docs = spark.range(30000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    marks = docs.select("doc_id", (F.col("doc_id") != last).cast("int").alias("quality"))
+    found = scores.score_documents(docs, marks, F.lit(True)).filter("predicted = 0").collect()
+    assert [r.doc_id for r in found] == [last]
