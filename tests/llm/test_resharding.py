@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -73,5 +74,22 @@ def test_only_affected_shards_are_rewritten(spark, docs, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/out").count() == docs.count()
 
 
+@pytest.mark.parametrize("shards", [3, 6])
+def test_places_are_those_of_the_written_shards(spark, docs, scratch_dir, shards):
+    path = f"{scratch_dir}/places"
+    found = resharding.shard_places(docs.drop("shard"), F.col("home"), shards, path).collect()
+    stored = spark.read.parquet(path).select("shard", "doc_id", "text", "home").collect()
+    want = sorted((r.shard, -1 if r.doc_id is None else r.doc_id, zlib.crc32((r.text or "").encode())) for r in stored)
+    assert sorted((r.shard, -1 if r.doc_id is None else r.doc_id, r.text_crc32) for r in found) == want
+
+
+def test_shards_that_stay_are_not_written(spark, scratch_dir):
+    """Four even shards stay as they are; their documents still have places."""
+    rows = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("same size").alias("text"), (F.col("id") % 4).alias("home"))
+    found = resharding.shard_places(rows, F.col("home"), 4, f"{scratch_dir}/even").collect()
+    assert len(found) == 4000 and all(r.shard == r.old_shard for r in found)
+    assert not list(Path(scratch_dir).rglob("shard=*"))
+
+
 def test_no_documents(docs):
     assert resharding.shard_places(docs.limit(0), F.col("home"), 6).count() == 0
