@@ -23,10 +23,8 @@ from bazaarflow.sources.warehouse import materialize
 
 def person_orders(t: Staged) -> DataFrame:
     """Valid orders with their person and the state of their customer row."""
-    return (
-        t.orders.filter(is_valid_status())
-        .select("order_id", "customer_id", "order_purchase_timestamp")
-        .join(t.customers.select("customer_id", "customer_unique_id", "customer_state"), "customer_id")
+    return t.known_orders.filter(is_valid_status()).select(
+        "customer_id", "order_id", "order_purchase_timestamp", "customer_unique_id", "customer_state"
     )
 
 

@@ -56,9 +56,15 @@ def insight_summary(spark: SparkSession, t: Staged, min_effect: float) -> DataFr
     """Every figure of the one-page summary: ``(figure, segment, value)``.
 
     ``segment`` tells which bucket, quadrant, category, state or pair of states
-    a figure is of, '' if it is of the whole marketplace.  The revenue rows,
-    people and regions are computed once and shared.
+    a figure is of, '' if it is of the whole marketplace.  The cleaned tables,
+    revenue rows, people and regions are computed once and shared.
     """
+    t = t.stored(
+        order_items=("order_id", "product_id", "seller_id", "price", "freight_value"),
+        customers=("customer_id", "customer_unique_id", "customer_state"),
+        products=("product_id", "product_category_name_english"),
+        order_reviews=("order_id", "review_score", "review_creation_date"),
+    )
     v1 = materialize(revenue.order_revenue(t))
     people = materialize(cohorts.customer_cohort(t, v1))
     regions = materialize(revenue.regional_analysis(t))

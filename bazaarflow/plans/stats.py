@@ -122,19 +122,16 @@ def tagged_sample(t: Staged, pair: DataFrame) -> DataFrame:
     """Delivered orders of the pair's two states.
 
     The pair is one row, so the two-state lookup is a broadcast of fixed
-    size; only customers of those states reach the join with orders.
+    size; only orders of those states reach the join with reviews.
     """
     states = pair.select(F.explode(F.array("control", "treatment")).alias("customer_state"))
-    customers = t.customers.select("customer_id", "customer_state").join(
-        F.broadcast(states), "customer_state", "left_semi"
-    )
-    orders = t.orders.filter(is_delivered_status()).select(
+    orders = t.known_orders.filter(is_delivered_status()).select(
         "order_id",
-        "customer_id",
+        "customer_state",
         days_between("order_purchase_timestamp", "order_delivered_customer_date").alias("delivery_days"),
     )
     return (
-        orders.join(customers, "customer_id")
+        orders.join(F.broadcast(states), "customer_state", "left_semi")
         .join(t.order_reviews.select("order_id", "review_score"), "order_id", "left")
         .select("order_id", "customer_state", "delivery_days", "review_score")
     )

@@ -44,3 +44,9 @@ def test_the_summary_repeats_the_jobs(spark, source):
     assert found["pseudo_r2", ""] == pytest.approx(jobs.logit_fit_stats(spark, source).first().pseudo_r2)
     test = jobs.state_delivery_experiment(spark, source).first()
     assert test is None or found["p_value", f"{test.control}/{test.treatment}"] == pytest.approx(test.p_value)
+
+
+def test_the_summary_cleans_each_export_once(spark, source):
+    """What is left to compute reads stored tables only, not the exports again."""
+    files = jobs.insight_summary(spark, source).inputFiles()
+    assert files and not [f for f in files if source in f]
